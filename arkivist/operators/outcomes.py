@@ -39,7 +39,7 @@ def finished_within(dispatches: DataFrame, completions: DataFrame, limit_s: int,
     c = completions.select(F.col("src").alias(src_col), "t1").distinct()
     return (d.join(c, src_col)
             .filter((F.col("t1") >= F.col("t0"))
-                    & (F.col("t1") <= F.col("t0") + F.make_interval(secs=F.lit(limit_s))))
+                    & (F.col("t1") <= F.col("t0") + F.expr(f"INTERVAL {int(limit_s)} SECONDS")))
             .select(src_col).distinct())
 
 
@@ -184,7 +184,9 @@ def file_references(status: DataFrame, facts: DataFrame) -> DataFrame:
            .otherwise(F.col("path")))
     return (named.join(last, "path", "left")
             .select("path", F.col("listed").alias("present"), "first_seq", ref.alias("file_reference"),
-                    (F.col("listed") & F.col("last").isNotNull()).alias("any_converted")))
+                    (F.col("listed") & F.col("last").isNotNull()).alias("any_converted"),
+                    (F.col("listed") & F.col("last").isNotNull() & ~F.col("last.no_output"))
+                    .alias("ref_converted")))
 
 
 def row_references(rows: DataFrame, refs: DataFrame, hot=None, extra: tuple[str, ...] = ()) -> DataFrame:
