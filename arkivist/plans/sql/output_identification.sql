@@ -5,5 +5,5 @@ outs AS (
   GROUP BY filename
 )
 SELECT w.new_path, o.filename IS NOT NULL AS "exists", o.out_code, o.out_size
-FROM (SELECT DISTINCT new_path FROM outcomes o2 JOIN facts f2 USING (path, pos) WHERE o2.outcome = 'converted') w
+FROM (SELECT DISTINCT new_path FROM facts WHERE outcome = 'converted') w
 LEFT JOIN outs o ON o.filename = w.new_path
