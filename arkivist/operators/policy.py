@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from arkivist.config import UNKNOWN_ACTION, UNKNOWN_NAME
 
-# The policy is broadcast only while it stays below this many codes.
-MAX_BROADCAST_CODES = 100_000
+# A lookup side is broadcast only while the optimizer's size estimate stays below this.
+MAX_BROADCAST_BYTES = 64 << 20
 
 ACTIONS = ("skip", "libreoffice", "email")
 
@@ -25,12 +25,16 @@ def last_wins(policy: DataFrame) -> DataFrame:
             .select("code", F.col("e.name").alias("name"), F.col("e.convert").alias("action")))
 
 
-def checked_broadcast(policy: DataFrame) -> DataFrame:
-    """``broadcast(policy)`` after checking it is a small dimension."""
-    n = policy.count()
-    if n > MAX_BROADCAST_CODES:
-        raise ValueError(f"policy has {n} codes; too many to broadcast")
-    return F.broadcast(policy)
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound from file sizes; runs no job)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def checked_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(lookup)`` when its estimated size is below ``max_bytes``; otherwise the
+    plain DataFrame, so the join falls back to a shuffle join."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup
 
 
 def route(matches: DataFrame, policy: DataFrame, code_col: str = "code") -> DataFrame:

@@ -94,7 +94,7 @@ def bounded_rank(df: DataFrame, key: str, order: str, out: str = "rank",
     return (blocked.withColumn("__pos", F.row_number().over(within))
             .join(offsets, [key, "__block"])
             .withColumn(out, (F.col("__pos") + F.col("__offset")).cast("long"))
-            .drop("__block", "__pos", "__offset"))
+            .select(*df.columns, out))
 
 
 def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 256) -> DataFrame:

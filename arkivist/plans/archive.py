@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arkivist.config import DOCUMENT_TABLE
+from arkivist.config import DOCUMENT_TABLE, checkpoint_root
 from arkivist.operators import catalog as cat
 from arkivist.operators import outcomes as oc
 from arkivist.operators import reconcile as rc
@@ -25,11 +25,19 @@ class ArchiveRun:
     """Shared inputs and intermediates of one run over one data folder."""
 
     def __init__(self, spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE,
-                 hot_min_rows: int = HOT_MIN_ROWS):
+                 hot_min_rows: int = HOT_MIN_ROWS, materialize: bool = False):
+        """``materialize``: checkpoint the per-path status and match facts once (to the
+        session's checkpoint folder), for runs that derive many outputs from them."""
         self.spark = spark
         self.t = Tables(spark, root)
         self.table_name = table_name
         self.hot_min_rows = hot_min_rows
+        self.materialize = materialize
+        if materialize:
+            checkpoint_root(spark)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def table(self) -> cat.DocumentTable | None:
@@ -54,8 +62,12 @@ class ArchiveRun:
     def listing(self) -> DataFrame:
         return self.t.doc_listing
 
+    @cached_property
+    def _status(self) -> DataFrame:
+        return self._keep(rc.path_status(self.rows(), self.listing))
+
     def status(self) -> DataFrame:
-        return rc.path_status(self.rows(), self.listing)
+        return self._status
 
     def present(self) -> DataFrame:
         return rc.present_rows(self.rows(), self.listing, self.hot)
@@ -69,10 +81,14 @@ class ArchiveRun:
     def present_paths(self) -> DataFrame:
         return self.status().filter(F.col("listed") & F.col("n_rows").isNotNull()).select("path")
 
-    def facts(self) -> DataFrame:
+    @cached_property
+    def _facts(self) -> DataFrame:
         t = self.t
-        return oc.match_facts(self.present_paths(), t.ident_reports, t.format_policy,
-                              t.dispatches, t.completions, t.messages)
+        return self._keep(oc.match_facts(self.present_paths(), t.ident_reports, t.format_policy,
+                                         t.dispatches, t.completions, t.messages))
+
+    def facts(self) -> DataFrame:
+        return self._facts
 
     def weighted(self) -> DataFrame:
         return oc.weighted_facts(self.facts(), self.status())

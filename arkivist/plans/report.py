@@ -15,6 +15,7 @@ from arkivist.functions.dates import log_time
 from arkivist.functions.text import python_list_text
 from arkivist.operators import identify
 from arkivist.operators import outcomes as oc
+from arkivist.operators import reconcile as rc
 from arkivist.operators.skew import running_sum, spread_join
 from arkivist.plans.archive import ArchiveRun
 
@@ -54,7 +55,7 @@ def report_lines(run: ArchiveRun) -> DataFrame:
     weighted = run.weighted()
     counters = oc.outcome_counts(weighted, run.orphans())
     counts = {r["counter"]: r["n"] for r in counters.collect()}
-    n_missing = run.missing().count()
+    n_missing = rc.reconcile_counts(run.status()).first()["missing"]
 
     def block(section: int, lines: list[str]) -> DataFrame:
         return spark.createDataFrame([(section, i, t) for i, t in enumerate(lines)],
@@ -90,7 +91,7 @@ def report_lines(run: ArchiveRun) -> DataFrame:
 
 def summary_report(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
     """The run's text report as ordered lines."""
-    return report_lines(ArchiveRun(spark, root, table_name))
+    return report_lines(ArchiveRun(spark, root, table_name, materialize=True))
 
 
 def log_lines(run: ArchiveRun) -> DataFrame:
