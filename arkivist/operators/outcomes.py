@@ -50,15 +50,20 @@ def readable_messages(messages: DataFrame) -> DataFrame:
 
 def match_facts(present_paths: DataFrame, reports: DataFrame, policy: DataFrame,
                 dispatches: DataFrame, completions: DataFrame, messages: DataFrame,
-                limit_s: int = OFFICE_TIME_LIMIT_S) -> DataFrame:
+                limit_s: int = OFFICE_TIME_LIMIT_S, matches: str = "all") -> DataFrame:
     """One row per (present path, match): code, name, action, is_new, outcome, timed_out,
     new_path (derived output name of a conversion), no_output.
 
-    ``present_paths`` must be unique on ``path``.
+    ``present_paths`` must be unique on ``path``. ``matches``: 'all' handles every
+    match of a file; 'first' only its first one (as a single-match worker does).
     """
+    if matches not in ("all", "first"):
+        raise ValueError(f"matches must be 'all' or 'first', not {matches!r}")
     matched = (identify.matches(reports, "input")
                .withColumnRenamed("filename", "path")
                .join(present_paths.select("path"), "path", "left_semi"))
+    if matches == "first":
+        matched = matched.filter(F.col("pos") == 1)
     routed = pol.route(matched, policy)
     office_ok = finished_within(dispatches, completions, limit_s, "path").withColumn("__done", F.lit(True))
     mail_ok = readable_messages(messages).withColumn("__readable", F.lit(True))

@@ -25,14 +25,16 @@ class ArchiveRun:
     """Shared inputs and intermediates of one run over one data folder."""
 
     def __init__(self, spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE,
-                 hot_min_rows: int = HOT_MIN_ROWS, materialize: bool = False):
+                 hot_min_rows: int = HOT_MIN_ROWS, materialize: bool = False, matches: str = "all"):
         """``materialize``: checkpoint the per-path status and match facts once (to the
-        session's checkpoint folder), for runs that derive many outputs from them."""
+        session's checkpoint folder), for runs that derive many outputs from them.
+        ``matches``: 'all' (every identified match of a file) or 'first'."""
         self.spark = spark
         self.t = Tables(spark, root)
         self.table_name = table_name
         self.hot_min_rows = hot_min_rows
         self.materialize = materialize
+        self.matches = matches
         if materialize:
             checkpoint_root(spark)
 
@@ -85,7 +87,8 @@ class ArchiveRun:
     def _facts(self) -> DataFrame:
         t = self.t
         return self._keep(oc.match_facts(self.present_paths(), t.ident_reports, t.format_policy,
-                                         t.dispatches, t.completions, t.messages))
+                                         t.dispatches, t.completions, t.messages,
+                                         matches=self.matches))
 
     def facts(self) -> DataFrame:
         return self._facts

@@ -50,3 +50,21 @@ def test_running_sum_equals_cumulative_sum(spark):
         total += r["k"]
         expected[r["row_seq"]] = total
     assert got == expected
+
+
+def test_pipeline_with_hot_paths_equals_plain(spark):
+    import os
+
+    from arkivist.operators import reconcile as rc
+    from arkivist.plans.archive import ArchiveRun
+    from arkivist.plans.report import log_lines
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    plain = ArchiveRun(spark, root, hot_min_rows=10**12)
+    spread = ArchiveRun(spark, root, hot_min_rows=3)
+    assert spread.hot and not plain.hot
+    for run_part in [lambda r: r.missing(), lambda r: r.present(), lambda r: r.outcomes(),
+                     lambda r: r.references(),
+                     lambda r: rc.repeat_references(r.present(), r.status(), r.hot),
+                     lambda r: log_lines(r).drop("ts")]:
+        assert sorted(run_part(plain).collect()) == sorted(run_part(spread).collect())
