@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arkivist.config import UNKNOWN_ACTION, UNKNOWN_NAME
+from arkivist.operators.skew import estimated_bytes
 
 # A lookup side is broadcast only while the optimizer's size estimate stays below this.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -25,12 +26,6 @@ def last_wins(policy: DataFrame) -> DataFrame:
             .select("code", F.col("e.name").alias("name"), F.col("e.convert").alias("action")))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound from file sizes; runs no job)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
 def checked_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(lookup)`` when its estimated size is below ``max_bytes``; otherwise the
     plain DataFrame, so the join falls back to a shuffle join."""

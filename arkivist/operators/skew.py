@@ -18,7 +18,7 @@ put all of those rows into one task. The helpers here keep every task bounded:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,20 @@ MAX_HOT_KEYS = 1000
 
 _SALT = "__salt"
 
+HotKeys = Sequence[tuple[object, int]]
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound from file sizes; runs no job)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast-join size limit in bytes (negative: broadcasting is off)."""
+    conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    return int(conf.rstrip("bB")) if conf.rstrip("bB").lstrip("-").isdigit() else 10 << 20
+
 
 def find_hot_keys(df: DataFrame, key: str, min_rows: int = HOT_MIN_ROWS,
                   max_keys: int = MAX_HOT_KEYS) -> list[tuple[object, int]]:
@@ -52,7 +66,7 @@ def _bucket_map(hot: Sequence[tuple[object, int]], rows_per_bucket: int):
 
 
 def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                hot: Sequence[tuple[object, int]] | None = None,
+                hot: HotKeys | Callable[[], HotKeys] | None = None,
                 salt_from: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` spread over salt buckets.
 
@@ -61,9 +75,18 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     columns of ``left`` (a unique row id) that choose a row's bucket, so a retried
     task sends every row to the same place again. Supports inner, left, left_semi
     and left_anti joins.
+
+    When ``right`` is estimated below the session's broadcast limit, it is broadcast
+    and ``left`` is never shuffled, so hot keys cannot overload a task; ``hot`` may
+    then be a callable that is never called (no hot-key job runs).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a spread join: {how}")
+    limit = broadcast_limit(right)
+    if 0 <= estimated_bytes(right) <= limit:
+        return left.join(F.broadcast(right), key, how)
+    if callable(hot):
+        hot = hot()
     if not hot:
         return left.join(right, key, how)
     if not salt_from:

@@ -57,9 +57,14 @@ class ArchiveRun:
         return rc.document_rows(archive_rows, self.folder, keep_cells)
 
     @cached_property
-    def hot(self) -> list[tuple[object, int]]:
+    def _hot_keys(self) -> list[tuple[object, int]]:
         return find_hot_keys(self.rows(), "path", min_rows=self.hot_min_rows)
 
+    def hot(self) -> list[tuple[object, int]]:
+        """Paths named by so many rows that row-level shuffle joins must spread them
+        (found on first use; joins that broadcast their lookup side never ask)."""
+        return self._hot_keys
+
     @property
     def listing(self) -> DataFrame:
         return self.t.doc_listing

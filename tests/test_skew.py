@@ -25,7 +25,17 @@ def test_find_hot_keys_bounded(spark):
     assert all(c >= 100 for _, c in hot) and len(hot) <= 5
 
 
+def no_broadcast(spark):
+    """Turn automatic broadcasting off so the salted shuffle path is the one tested."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def restore_broadcast(spark):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_spread_join_equals_plain_join(spark):
+    no_broadcast(spark)
     left, right = _rows(spark), _lookup(spark)
     hot = find_hot_keys(left, "path", min_rows=50)
     for how in ["inner", "left", "left_semi", "left_anti"]:
@@ -33,6 +43,7 @@ def test_spread_join_equals_plain_join(spark):
         spread = sorted(spread_join(left, right, "path", how, hot, salt_from=["row_seq"],
                                     rows_per_bucket=16).collect())
         assert plain == spread, how
+    restore_broadcast(spark)
 
 
 def test_bounded_rank_equals_row_number(spark):
@@ -60,11 +71,13 @@ def test_pipeline_with_hot_paths_equals_plain(spark):
     from arkivist.plans.report import log_lines
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    no_broadcast(spark)
     plain = ArchiveRun(spark, root, hot_min_rows=10**12)
     spread = ArchiveRun(spark, root, hot_min_rows=3)
-    assert spread.hot and not plain.hot
+    assert spread.hot() and not plain.hot()
     for run_part in [lambda r: r.missing(), lambda r: r.present(), lambda r: r.outcomes(),
                      lambda r: r.references(),
                      lambda r: rc.repeat_references(r.present(), r.status(), r.hot),
                      lambda r: log_lines(r).drop("ts")]:
         assert sorted(run_part(plain).collect()) == sorted(run_part(spread).collect())
+    restore_broadcast(spark)
