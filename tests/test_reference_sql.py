@@ -73,7 +73,7 @@ def test_every_statement_has_a_query():
     assert set(QUERIES) <= set(QUERY_FUNCTIONS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
