@@ -27,7 +27,7 @@ from arkivist.functions import paths as P
 from arkivist.functions.dates import iso_date
 from arkivist.functions.text import pad_to
 from arkivist.operators import identify, policy as pol
-from arkivist.operators.skew import spread_join
+from arkivist.operators.skew import next_at_or_after, spread_join
 
 CONVERTING = ("libreoffice", "email")
 
@@ -35,12 +35,10 @@ CONVERTING = ("libreoffice", "email")
 def finished_within(dispatches: DataFrame, completions: DataFrame, limit_s: int,
                     src_col: str = "src") -> DataFrame:
     """Distinct sources with a completion t1 in [t0, t0 + limit] of one of their dispatches."""
-    d = dispatches.select(F.col("src").alias(src_col), "t0")
-    c = completions.select(F.col("src").alias(src_col), "t1").distinct()
-    return (d.join(c, src_col)
-            .filter((F.col("t1") >= F.col("t0"))
-                    & (F.col("t1") <= F.col("t0") + F.expr(f"INTERVAL {int(limit_s)} SECONDS")))
-            .select(src_col).distinct())
+    firsts = next_at_or_after(dispatches.select("src", "t0"), completions.select("src", "t1"),
+                              "src", "t0", "t1", "__first")
+    deadline = F.col("t0") + F.expr(f"INTERVAL {int(limit_s)} SECONDS")
+    return firsts.filter(F.col("__first") <= deadline).select(F.col("src").alias(src_col)).distinct()
 
 
 def readable_messages(messages: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The conversion pool: pair dispatches with completions under a time limit, sweep, summarise.
 
 Each dispatch is judged alone: done when a completion of the same source arrives
-within [t0, t0 + limit], timed out otherwise. Completions are de-duplicated first,
-so a repeated notice changes nothing. The join is on the source path, where a
-source has only a handful of dispatches and completions.
+within [t0, t0 + limit], timed out otherwise; a repeated notice changes nothing.
+The earliest completion at or after each dispatch comes from a forward as-of
+lookup per source (``skew.next_at_or_after``), so a source dispatched and
+completed many times is never paired all against all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from arkivist.config import LOG_TIME_ZONE, POOL_TIME_LIMIT_S
 from arkivist.functions.dates import log_time
 from arkivist.operators import identify
+from arkivist.operators.skew import next_at_or_after
 
 
 def pair_dispatches(dispatches: DataFrame, completions: DataFrame,
@@ -21,16 +23,13 @@ def pair_dispatches(dispatches: DataFrame, completions: DataFrame,
     """Per dispatch: done_at (earliest completion within the limit), late (a completion came
     only after the limit) and status 'done' / 'timed_out'."""
     deadline = F.col("t0") + F.expr(f"INTERVAL {int(limit_s)} SECONDS")
-    c = completions.select("src", "t1").distinct()
-    paired = (dispatches.join(c, "src", "left")
-              .groupBy("dispatch_id", "src", "dst", "code", "slot", "t0")
-              .agg(F.min(F.when((F.col("t1") >= F.col("t0")) & (F.col("t1") <= deadline),
-                                F.col("t1"))).alias("done_at"),
-                   F.max((F.col("t1") > deadline).cast("int")).alias("__after")))
-    return paired.select(
-        "dispatch_id", "src", "dst", "code", "slot", "t0", "done_at",
-        F.when(F.col("done_at").isNotNull(), F.lit("done")).otherwise(F.lit("timed_out")).alias("status"),
-        (F.col("done_at").isNull() & (F.coalesce(F.col("__after"), F.lit(0)) == 1)).alias("late"))
+    firsts = next_at_or_after(dispatches.select("dispatch_id", "src", "dst", "code", "slot", "t0"),
+                              completions.select("src", "t1"), "src", "t0", "t1", "__first")
+    done_at = F.when(F.col("__first") <= deadline, F.col("__first"))
+    return firsts.select(
+        "dispatch_id", "src", "dst", "code", "slot", "t0", done_at.alias("done_at"),
+        F.when(done_at.isNotNull(), F.lit("done")).otherwise(F.lit("timed_out")).alias("status"),
+        F.coalesce(F.col("__first") > deadline, F.lit(False)).alias("late"))
 
 
 def with_output_found(paired: DataFrame, reports: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ put all of those rows into one task. The helpers here keep every task bounded:
   over the whole key.
 - ``running_sum`` computes a running total over a global order without moving all
   rows into one partition.
+- ``next_at_or_after`` finds, per row, the earliest later event of the same key
+  (a forward as-of lookup) without pairing every row with every event of its key.
 """
 
 from __future__ import annotations
@@ -141,3 +143,60 @@ def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 2
             .join(F.broadcast(offsets.select("__block", "__offset")), "__block")
             .withColumn(out, (F.col("__local") + F.col("__offset")).cast("long"))
             .drop("__block", "__local", "__offset"))
+
+
+def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value: str, out: str,
+                     min_rows: int = HOT_MIN_ROWS, rows_per_block: int = ROWS_PER_BUCKET,
+                     max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Add ``out`` to every row of ``left``: the smallest ``value`` of ``right`` with the
+    same ``key`` and ``value >= at`` (null when there is none). ``at`` and ``value`` are
+    timestamps.
+
+    A join on the key would pair every left row with every right row of its key, which
+    grows with the square of a busy key. Instead both sides go into one stream per key,
+    ordered by time from the latest, and a running minimum over the right rows seen so
+    far answers each left row; every row is touched once. Keys with at least
+    ``min_rows`` rows (at most ``max_keys`` of them, found by one aggregate) are first cut
+    into time blocks of about ``rows_per_block`` rows, ordered block by block; a left
+    row that finds nothing in its own block takes the earliest right value of the
+    key's later blocks, from a table of one row per block.
+    """
+    cols = left.columns
+    types = {f.name: f.dataType for f in left.schema.fields}
+    lhs = left.select(*cols, F.col(key).alias("__k"), F.col(at).alias("__t"), F.lit(0).alias("__kind"))
+    rhs = (right.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+           .select(*[F.lit(None).cast(types[c]).alias(c) for c in cols], F.col(key).alias("__k"),
+                   F.col(value).alias("__t"), F.lit(1).alias("__kind")))
+    events = lhs.unionByName(rhs)
+    micros = F.unix_micros("__t")
+    hot = (events.groupBy("__k")
+           .agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
+           .filter(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(max_keys).collect())
+    if hot:
+        lows = F.create_map(*[x for h in hot for x in (F.lit(h["__k"]), F.lit(h["lo"]))])
+        widths = F.create_map(*[x for h in hot for x in (
+            F.lit(h["__k"]), F.lit(max(1, math.ceil((h["hi"] - h["lo"] + 1) * rows_per_block / h["n"]))))])
+        lo = F.try_element_at(lows, F.col("__k"))
+        block = F.when(lo.isNotNull() & micros.isNotNull(),
+                       F.floor((micros - lo) / F.try_element_at(widths, F.col("__k"))))
+        events = events.withColumn("__blk", F.coalesce(block, F.lit(0)).cast("long"))
+    else:
+        events = events.withColumn("__blk", F.lit(0).cast("long"))
+    from_latest = (Window.partitionBy("__k", "__blk").orderBy(F.desc("__t"), F.desc("__kind"))
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    right_t = F.when(F.col("__kind") == 1, F.col("__t"))
+    events = events.withColumn("__in", F.min(right_t).over(from_latest))
+    rows = events.filter(F.col("__kind") == 0)
+    found = F.col("__in")
+    if hot:
+        hot_keys = [h["__k"] for h in hot]
+        later_blocks = Window.partitionBy("__k").orderBy(F.desc("__blk")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        later = (events.filter(F.col("__k").isin(hot_keys))
+                 .groupBy("__k", "__blk").agg(F.min(right_t).alias("__bmin"))
+                 .withColumn("__later", F.min("__bmin").over(later_blocks))
+                 .select("__k", "__blk", "__later"))
+        rows = rows.join(later, ["__k", "__blk"], "left")
+        found = F.coalesce(F.col("__in"), F.col("__later"))
+    valid = F.col("__k").isNotNull() & F.col("__t").isNotNull()
+    return rows.select(*cols, F.when(valid, found).alias(out))

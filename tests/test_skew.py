@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from arkivist.operators.skew import bounded_rank, find_hot_keys, running_sum, spread_join
+from arkivist.operators.skew import (bounded_rank, find_hot_keys, next_at_or_after, running_sum,
+                                     spread_join)
 
 
 def _rows(spark):
@@ -81,3 +82,38 @@ def test_pipeline_with_hot_paths_equals_plain(spark):
                      lambda r: log_lines(r).drop("ts")]:
         assert sorted(run_part(plain).collect()) == sorted(run_part(spread).collect())
     restore_broadcast(spark)
+
+
+def _dispatch_like(spark):
+    """A source with a third of all dispatches and completions, ties at equal times,
+    repeated completions, a source never completed, null keys and a null time."""
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    left, right = [], []
+    for i in range(300):
+        src = "hot" if i % 3 == 0 else f"s{i % 11}"
+        left.append((i, src, base + dt.timedelta(seconds=(i * 37) % 5000)))
+    left += [(900, "never", base), (901, None, base), (902, "hot", None)]
+    for j in range(300):
+        src = "hot" if j % 3 == 0 else f"s{j % 13}"
+        t = base + dt.timedelta(seconds=(j * 53) % 5200)
+        right += [(src, t)] * (2 if j % 10 == 0 else 1)
+    right += [("hot", base + dt.timedelta(seconds=37 * 3)), (None, base)]
+    return (spark.createDataFrame(left, "id LONG, src STRING, t0 TIMESTAMP"),
+            spark.createDataFrame(right, "src STRING, t1 TIMESTAMP"))
+
+
+def test_next_at_or_after_equals_brute_force(spark):
+    left, right = _dispatch_like(spark)
+    expected = {}
+    rights = right.collect()
+    for r in left.collect():
+        later = [c["t1"] for c in rights
+                 if r["src"] is not None and r["t0"] is not None and c["src"] == r["src"] and c["t1"] >= r["t0"]]
+        expected[r["id"]] = min(later) if later else None
+    for min_rows, per_block in [(10**9, 10**5), (20, 7), (5, 1)]:
+        got = next_at_or_after(left, right, "src", "t0", "t1", "first", min_rows=min_rows,
+                               rows_per_block=per_block)
+        assert got.columns == ["id", "src", "t0", "first"]
+        assert {r["id"]: r["first"] for r in got.collect()} == expected, (min_rows, per_block)
