@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from arkivist.config import LOG_TIME_ZONE, POOL_TIME_LIMIT_S
 from arkivist.functions.dates import log_time
 from arkivist.operators import identify
-from arkivist.operators.skew import next_at_or_after
+from arkivist.operators.skew import bounded_rank, find_hot_keys, next_at_or_after, spread_join
 
 
 def pair_dispatches(dispatches: DataFrame, completions: DataFrame,
@@ -32,6 +32,34 @@ def pair_dispatches(dispatches: DataFrame, completions: DataFrame,
         F.coalesce(F.col("__first") > deadline, F.lit(False)).alias("late"))
 
 
+# Attempts of one source are ranked inside blocks of this many microseconds of dispatch time.
+ATTEMPT_BLOCK_US = 60_000_000
+
+
+def retries(paired: DataFrame) -> DataFrame:
+    """Every dispatch of a source dispatched more than once: its attempt number (by t0,
+    then dispatch_id), the source's number of attempts, its own status and done_at, and
+    the previous attempt's status and the seconds since it was dispatched.
+
+    Attempts are ranked in time blocks per source and the previous attempt is found by
+    a join on (src, attempt), which is unique; the per-source count is joined with
+    busy sources spread over salt buckets, so a source with very many attempts never
+    lands in one task.
+    """
+    ranked = bounded_rank(paired.withColumn("__us", F.unix_micros("t0")), "src", "__us", "attempt",
+                          width=ATTEMPT_BLOCK_US, ties=("dispatch_id",))
+    counts = (paired.groupBy("src").agg(F.count(F.lit(1)).alias("n_attempts"))
+              .filter(F.col("n_attempts") >= 2))
+    retried = spread_join(ranked, counts, "src", "inner", lambda: find_hot_keys(paired, "src"),
+                          salt_from=["dispatch_id"])
+    previous = ranked.select("src", (F.col("attempt") + 1).alias("attempt"), F.col("t0").alias("__prev_t0"),
+                             F.col("status").alias("prev_status"))
+    gap = (F.unix_micros("t0") - F.unix_micros("__prev_t0")) / F.lit(1_000_000.0)
+    return (retried.join(previous, ["src", "attempt"], "left")
+            .select("src", F.col("n_attempts").cast("long").alias("n_attempts"), "attempt", "dispatch_id",
+                    "t0", "status", "done_at", "prev_status", gap.alias("gap_s")))
+
+
 def with_output_found(paired: DataFrame, reports: DataFrame) -> DataFrame:
     """Add output_found: the second identification has a file named like the dispatch's dst."""
     outs = (identify.report_rows(reports, "output").select(F.col("filename").alias("dst")).distinct()

@@ -102,20 +102,22 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
 
 
 def bounded_rank(df: DataFrame, key: str, order: str, out: str = "rank",
-                 width: int = 1 << 18) -> DataFrame:
-    """Add ``out``: 1-based position of each row among rows with its ``key``, by ``order``.
-
-    ``order`` must be an integer column unique within a key (a row sequence). Rows are
-    ranked inside (key, order div width) blocks of at most ``width`` rows, and each
-    block is offset by the row count of the key's earlier blocks, which comes from a
-    small aggregate. No task ever holds more than one block.
+                 width: int = 1 << 18, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: 1-based position of each row among rows with its ``key``, by ``order``
+    and then ``ties``.
+
+    ``order`` must be an integer column; together with ``ties`` it must be unique within
+    a key (a row sequence alone, or a time in microseconds with a unique id). Rows are
+    ranked inside (key, order div width) blocks, and each block is offset by the row
+    count of the key's earlier blocks, which comes from a small aggregate. No task ever
+    holds more than one block.
     """
     block = F.floor(F.col(order) / F.lit(width))
     blocked = df.withColumn("__block", block)
     sizes = blocked.groupBy(key, "__block").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    within = Window.partitionBy(key, "__block").orderBy(order)
+    within = Window.partitionBy(key, "__block").orderBy(order, *ties)
     return (blocked.withColumn("__pos", F.row_number().over(within))
             .join(offsets, [key, "__block"])
             .withColumn(out, (F.col("__pos") + F.col("__offset")).cast("long"))

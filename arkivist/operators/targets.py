@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arkivist.functions import paths as P
 from arkivist.operators.outcomes import CONVERTING
+from arkivist.operators.skew import spread_join
 
 
 def output_names(listing: DataFrame) -> DataFrame:
@@ -54,3 +55,24 @@ def collisions(routed: DataFrame, listing: DataFrame) -> DataFrame:
     return (per_target.join(listed, "target", "left")
             .select("target", "n_sources", F.col("__listed").isNotNull().alias("exists"))
             .filter((F.col("n_sources") >= 2) | F.col("exists")))
+
+
+def colliding_rows(present: DataFrame, facts: DataFrame, listing: DataFrame, hot=None) -> DataFrame:
+    """Document rows whose file's converted name is claimed by another present source, or
+    is already a listed file: writing it would overwrite, so the row's new reference would
+    be ambiguous. One row per row and colliding name, with the number of sources claiming
+    it and whether it exists.
+
+    Names are checked per distinct file; only the colliding files are joined back to the
+    rows, with heavily shared files spread over salt buckets.
+    """
+    claims = (facts.filter(F.col("action").isin(*CONVERTING))
+              .select("path", F.col("new_path").alias("target")).distinct())
+    listed = listing.select(F.col("path").alias("target"), F.lit(True).alias("__listed"))
+    bad = (claims.groupBy("target").agg(F.count(F.lit(1)).alias("n_sources"))
+           .join(listed, "target", "left")
+           .select("target", "n_sources", F.col("__listed").isNotNull().alias("exists"))
+           .filter((F.col("n_sources") >= 2) | F.col("exists")))
+    per_file = claims.join(bad, "target").select("path", "target", "n_sources", "exists")
+    return spread_join(present.select("row_seq", "path"), per_file, "path", "inner", hot,
+                       salt_from=["row_seq"]).select("row_seq", "path", "target", "n_sources", "exists")

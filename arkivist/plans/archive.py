@@ -17,6 +17,7 @@ from arkivist.config import DOCUMENT_TABLE, checkpoint_root
 from arkivist.operators import catalog as cat
 from arkivist.operators import outcomes as oc
 from arkivist.operators import reconcile as rc
+from arkivist.operators import targets as tg
 from arkivist.operators.skew import HOT_MIN_ROWS, find_hot_keys
 from arkivist.sources.tables import Tables
 
@@ -223,6 +224,12 @@ def storage_change_by_code(spark: SparkSession, root: str, table_name: str = DOC
     return oc.storage_change(run.facts(), run.listing, run.t.ident_reports)
 
 
+def collision_rows(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
+    """Document rows whose converted name collides with another source's or an existing file."""
+    run = ArchiveRun(spark, root, table_name)
+    return tg.colliding_rows(run.present(), run.facts(), run.listing, run.hot)
+
+
 def timed_out_conversions(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
     """Files whose office conversion did not finish in time."""
     run = ArchiveRun(spark, root, table_name)

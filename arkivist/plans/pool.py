@@ -35,3 +35,9 @@ def conversion_durations_by_code(spark: SparkSession, root: str) -> DataFrame:
 def conversion_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """One conversion-log line per done dispatch."""
     return pl.conversion_log(paired(spark, root))
+
+
+def dispatch_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Sources dispatched more than once: every attempt with its outcome and the gap
+    since the previous attempt (retries point at conversions that keep failing)."""
+    return pl.retries(paired(spark, root))

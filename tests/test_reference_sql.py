@@ -31,6 +31,7 @@ QUERY_FUNCTIONS = {
     "storage_change_by_code": archive.storage_change_by_code,
     "timed_out_conversions": archive.timed_out_conversions,
     "email_render_failures": archive.email_render_failures,
+    "collision_rows": archive.collision_rows,
     "archive_migration_run": migration.archive_migration_run,
     "reference_writeback": migration.reference_writeback,
     "report_path_sections": report.report_path_sections,
@@ -52,10 +53,12 @@ QUERY_FUNCTIONS = {
     "pool_conversion_run": migration.pool_conversion_run,
     "final_sweep_missing_outputs": pool.final_sweep_missing_outputs,
     "conversion_durations_by_code": pool.conversion_durations_by_code,
+    "dispatch_retries": pool.dispatch_retries,
     "conversion_log_append": migration.conversion_log_append,
     "recipient_list": messages.recipient_list,
     "attachment_list": messages.attachment_list,
     "message_iso_date": messages.message_iso_date,
+    "email_attachment_index": messages.email_attachment_index,
     "message_render_job": migration.message_render_job,
     "container_throughput": feed.container_throughput,
     "format_transitions": feed.format_transitions,

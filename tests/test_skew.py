@@ -54,6 +54,16 @@ def test_bounded_rank_equals_row_number(spark):
     assert sorted(bounded_rank(df, "path", "row_seq", "rank", width=7).collect()) == expected
 
 
+def test_bounded_rank_breaks_ties(spark):
+    # Several rows share an order value within a key; the tie column decides.
+    data = [(i, "hot" if i % 2 else f"k{i % 5}", (i * 7) % 20) for i in range(200)]
+    df = spark.createDataFrame(data, "id LONG, path STRING, t LONG")
+    expected = sorted(df.withColumn("rank", F.row_number().over(
+        Window.partitionBy("path").orderBy("t", "id")).cast("long")).collect())
+    got = sorted(bounded_rank(df, "path", "t", "rank", width=3, ties=("id",)).collect())
+    assert got == expected
+
+
 def test_running_sum_equals_cumulative_sum(spark):
     df = _rows(spark).withColumn("k", (F.col("row_seq") % 4).cast("long"))
     got = {r["row_seq"]: r["n"] for r in running_sum(df, "row_seq", "k", "n", blocks=9).collect()}
