@@ -124,14 +124,18 @@ def bounded_rank(df: DataFrame, key: str, order: str, out: str = "rank",
             .select(*df.columns, out))
 
 
-def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 256) -> DataFrame:
+def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 256,
+                bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: sum of ``value`` over all rows with ``order`` <= this row's (a global running total).
 
     ``order`` must be a unique integer column. The order range is cut into at most
     ``blocks`` equal spans; each span sums locally, and the span totals (at most
-    ``blocks`` rows) are accumulated and joined back.
+    ``blocks`` rows) are accumulated and joined back. The range is read from
+    ``bounds_from`` when given (a cheaper DataFrame whose ``order`` values cover those
+    of ``df``, such as the scan ``df`` was derived from), else from ``df`` itself.
     """
-    bounds = df.agg(F.min(order), F.max(order)).first()
+    source = df if bounds_from is None else bounds_from
+    bounds = source.agg(F.min(order), F.max(order)).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
         return df.withColumn(out, F.lit(None).cast("long"))

@@ -114,7 +114,8 @@ def log_lines(run: ArchiveRun) -> DataFrame:
                         F.transform("__codes", lambda x: x["code"]).alias("codes"), "out_codes"))
     rows = spread_join(run.rows().select("row_seq", "path"), per_path, "path", "left", run.hot,
                        salt_from=["row_seq"])
-    counted = running_sum(rows.withColumn("k", F.coalesce("k", F.lit(0)).cast("long")), "row_seq", "k", "n")
+    counted = running_sum(rows.withColumn("k", F.coalesce("k", F.lit(0)).cast("long")), "row_seq", "k", "n",
+                          bounds_from=run.rows().select("row_seq"))
     total = run.listing.count()
     codes = python_list_text(F.coalesce("codes", F.array().cast("array<string>")))
     detail = F.when(F.col("ref_converted"),

@@ -40,10 +40,14 @@ def write_catalog_xml(catalog: DataFrame, path: str) -> None:
 
 
 def write_lines(lines: DataFrame, path: str, order: str = "seq", text: str = "line",
-                mode: str = "errorifexists") -> None:
-    """Write text lines in ``order`` (range-partitioned, so part files follow the order)."""
-    lines.repartitionByRange(order).sortWithinPartitions(order).select(
-        F.col(text).alias("value")).write.mode(mode).text(path)
+                mode: str = "errorifexists", bounded: bool = False) -> None:
+    """Write text lines in ``order`` (range-partitioned, so part files follow the order).
+
+    ``bounded``: the lines are known to be few (a report of counters and per-code
+    lines), so they go to one file without the sampling pass of a range partitioning.
+    """
+    placed = lines.coalesce(1) if bounded else lines.repartitionByRange(order)
+    placed.sortWithinPartitions(order).select(F.col(text).alias("value")).write.mode(mode).text(path)
 
 
 class TextLog:
