@@ -152,6 +152,21 @@ def file_outcomes(weighted: DataFrame) -> DataFrame:
                     .otherwise(F.lit("unconverted")).alias("file_outcome")))
 
 
+def folder_outcomes(status: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Per first-level folder of the present files: files, rows naming them, and files per
+    outcome (converted, timed_out, unconverted; unidentified when the report has no match).
+
+    Both sides are one row per path, so the join carries no skew.
+    """
+    present = status.filter(F.col("listed") & F.col("n_rows").isNotNull()).select("path", "n_rows")
+    outcome = F.coalesce(F.col("file_outcome"), F.lit("unidentified"))
+    return (present.join(file_outcomes(weighted).select("path", "file_outcome"), "path", "left")
+            .groupBy(P.first_folder("path").alias("folder"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("n_rows").cast("long").alias("n_rows"),
+                 *[F.count(F.when(outcome == o, 1)).alias(o)
+                   for o in ("converted", "timed_out", "unconverted", "unidentified")]))
+
+
 def output_identification(facts: DataFrame, reports: DataFrame) -> DataFrame:
     """Per derived name of a converted match: whether the output exists, its code and size."""
     wanted = facts.filter(F.col("outcome") == "converted").select("new_path").distinct()

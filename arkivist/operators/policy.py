@@ -43,6 +43,23 @@ def route(matches: DataFrame, policy: DataFrame, code_col: str = "code") -> Data
             .drop("__known"))
 
 
+def conflicts(policy: DataFrame, matches: DataFrame) -> DataFrame:
+    """Codes the policy defines more than once: every definition, whether it is the one
+    kept (the last), whether the definitions disagree, and how many identified matches
+    carry the code (so the reach of a silent override is visible)."""
+    per_code = (policy.groupBy("code")
+                .agg(F.count(F.lit(1)).alias("n_entries"), F.max("entry_pos").alias("__last"),
+                     F.countDistinct(F.struct("name", "convert")).alias("__variants"))
+                .filter(F.col("n_entries") >= 2))
+    met = matches.groupBy("code").agg(F.count(F.lit(1)).alias("n_matches"))
+    return (policy.join(per_code, "code").join(met, "code", "left")
+            .select("code", "entry_pos", "name", F.col("convert").alias("action"),
+                    (F.col("entry_pos") == F.col("__last")).alias("wins"),
+                    F.col("n_entries").cast("long").alias("n_entries"),
+                    (F.col("__variants") > 1).alias("differs"),
+                    F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches")))
+
+
 def coverage(policy: DataFrame, routed: DataFrame) -> DataFrame:
     """Per action: policy codes, codes met among the routed matches, matches, unknown codes."""
     codes = last_wins(policy).groupBy("action").agg(F.countDistinct("code").alias("policy_codes"))

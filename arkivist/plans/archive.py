@@ -212,6 +212,12 @@ def file_outcome_counts(spark: SparkSession, root: str, table_name: str = DOCUME
     return oc.file_outcomes(ArchiveRun(spark, root, table_name).weighted())
 
 
+def folder_outcomes(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
+    """Per first-level folder: present files, rows, and files per outcome."""
+    run = ArchiveRun(spark, root, table_name)
+    return oc.folder_outcomes(run.status(), run.weighted())
+
+
 def output_identification(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
     """Expected outputs of converted matches: found or not, and their format and size."""
     run = ArchiveRun(spark, root, table_name)

@@ -70,6 +70,13 @@ def policy_coverage(spark: SparkSession, root: str) -> DataFrame:
     return pol.coverage(t.format_policy, _routed(t))
 
 
+def policy_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Codes defined more than once in the policy, each definition, the winner, and the
+    identified matches the code covers."""
+    t = Tables(spark, root)
+    return pol.conflicts(t.format_policy, identify.matches(t.ident_reports, "input"))
+
+
 def files_per_code(spark: SparkSession, root: str) -> DataFrame:
     """Identified files of the scanned subfolders per code and action, plus a total row."""
     t = Tables(spark, root)

@@ -28,6 +28,7 @@ QUERY_FUNCTIONS = {
     "new_code_lines": archive.new_code_lines,
     "file_outcome_counts": archive.file_outcome_counts,
     "output_identification": archive.output_identification,
+    "folder_outcomes": archive.folder_outcomes,
     "storage_change_by_code": archive.storage_change_by_code,
     "timed_out_conversions": archive.timed_out_conversions,
     "email_render_failures": archive.email_render_failures,
@@ -45,6 +46,7 @@ QUERY_FUNCTIONS = {
     "policy_last_wins": files.policy_last_wins,
     "policy_route": files.policy_route,
     "policy_coverage": files.policy_coverage,
+    "policy_conflicts": files.policy_conflicts,
     "files_per_code": files.files_per_code,
     "mirrored_target": files.mirrored_target,
     "copy_plan": files.copy_plan,
