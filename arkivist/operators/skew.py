@@ -31,6 +31,9 @@ HOT_MIN_ROWS = 200_000
 ROWS_PER_BUCKET = 100_000
 # At most this many hot keys are tracked (the list is collected and put into the plan).
 MAX_HOT_KEYS = 1000
+# Inputs estimated no larger than one scan split fit one task whatever their keys, so
+# looking for hot keys in them is skipped.
+ONE_TASK_BYTES = 128 << 20
 
 _SALT = "__salt"
 
@@ -153,7 +156,7 @@ def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 2
 
 def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value: str, out: str,
                      min_rows: int = HOT_MIN_ROWS, rows_per_block: int = ROWS_PER_BUCKET,
-                     max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                     max_keys: int = MAX_HOT_KEYS, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
     """Add ``out`` to every row of ``left``: the smallest ``value`` of ``right`` with the
     same ``key`` and ``value >= at`` (null when there is none). ``at`` and ``value`` are
     timestamps.
@@ -165,7 +168,9 @@ def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value
     ``min_rows`` rows (at most ``max_keys`` of them, found by one aggregate) are first cut
     into time blocks of about ``rows_per_block`` rows, ordered block by block; a left
     row that finds nothing in its own block takes the earliest right value of the
-    key's later blocks, from a table of one row per block.
+    key's later blocks, from a table of one row per block. When both inputs together
+    are estimated below ``one_task_bytes``, no key can outgrow a task and the search
+    for busy keys (a job) is skipped.
     """
     cols = left.columns
     types = {f.name: f.dataType for f in left.schema.fields}
@@ -175,9 +180,11 @@ def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value
                    F.col(value).alias("__t"), F.lit(1).alias("__kind")))
     events = lhs.unionByName(rhs)
     micros = F.unix_micros("__t")
-    hot = (events.groupBy("__k")
-           .agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
-           .filter(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(max_keys).collect())
+    hot = []
+    if not 0 <= estimated_bytes(left) + estimated_bytes(right) <= one_task_bytes:
+        hot = (events.groupBy("__k")
+               .agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
+               .filter(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(max_keys).collect())
     if hot:
         lows = F.create_map(*[x for h in hot for x in (F.lit(h["__k"]), F.lit(h["lo"]))])
         widths = F.create_map(*[x for h in hot for x in (

@@ -124,6 +124,8 @@ def test_next_at_or_after_equals_brute_force(spark):
         expected[r["id"]] = min(later) if later else None
     for min_rows, per_block in [(10**9, 10**5), (20, 7), (5, 1)]:
         got = next_at_or_after(left, right, "src", "t0", "t1", "first", min_rows=min_rows,
-                               rows_per_block=per_block)
+                               rows_per_block=per_block, one_task_bytes=-1)
         assert got.columns == ["id", "src", "t0", "first"]
         assert {r["id"]: r["first"] for r in got.collect()} == expected, (min_rows, per_block)
+    default = next_at_or_after(left, right, "src", "t0", "t1", "first")
+    assert {r["id"]: r["first"] for r in default.collect()} == expected
