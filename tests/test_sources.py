@@ -104,6 +104,31 @@ def test_store_listing_and_digests(spark):
             assert digests[rel] == hashlib.sha256(f.read()).hexdigest()
 
 
+def test_binary_listing_and_digests_skip_underscore_and_hidden(spark):
+    root = fresh()
+    # Made-up document store, as above: the binaryFile source leaves out '_' and '.' names.
+    names = ["2010/a.doc", "2010/_b.doc", "2011/.~lock.c#", "d e.pdf", "x/y/z.txt"]
+    for i, rel in enumerate(names):
+        os.makedirs(os.path.dirname(os.path.join(root, rel)) or root, exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as f:
+            f.write(rel.encode() * (i + 1))
+    kept = {"2010/a.doc", "d e.pdf", "x/y/z.txt"}
+    rows = {r["path"]: r["length"] for r in store.listing_binary(spark, root).collect()}
+    assert rows == {rel: len(rel.encode()) * (i + 1) for i, rel in enumerate(names) if rel in kept}
+    digests = {r["path"]: r["sha256"] for r in store.binary_digests(spark, root).collect()}
+    assert set(digests) == kept
+    for rel in kept:
+        with open(os.path.join(root, rel), "rb") as f:
+            assert digests[rel] == hashlib.sha256(f.read()).hexdigest()
+
+
+def test_worklist_reader_keeps_commas_and_drops_empty_lines(spark):
+    out = fresh()
+    with open(f"{out}/list.txt", "w", encoding="utf-8") as f:
+        f.write("2010/a, b.doc\n\n2011/æ.docx\n")
+    assert sorted(r["path"] for r in reports.read_worklist(spark, out).collect()) == ["2010/a, b.doc", "2011/æ.docx"]
+
+
 def test_text_log_refuses_to_restart(spark):
     path = fresh() + "/log"
     log = TextLog(path)
