@@ -42,6 +42,16 @@ def test_table_xml_reader_falls_back_on_split_rows(spark):
     assert [tuple(r) for r in back] == [("1", "text with </row> inside", None), ("2", None, "x")]
 
 
+def test_table_xml_reader_falls_back_on_rows_split_in_a_comment(spark):
+    out = fresh()
+    with open(f"{out}/t.xml", "w", encoding="utf-8") as f:
+        f.write(f'<?xml version="1.0"?>\n<table xmlns="{TABLE_NAMESPACE}">\n'
+                "<row><c1>1</c1><!-- an old </row> here --><c2>]]&gt;</c2></row>\n"
+                "<row><c1>2</c1><c3><![CDATA[a]]></c3></row>\n</table>\n")
+    back = sorted(xml.read_table_xml(spark, out, 3).drop("row_seq").collect())
+    assert [tuple(r) for r in back] == [("1", "]]>", None), ("2", None, "a")]
+
+
 def test_catalog_xml_round_trip_and_append(spark):
     ddl = f"table_pos INT, name STRING, folder STRING, columns {CATALOG_COLUMNS_DDL}"
     one_col = ([("ID", "INTEGER", "NUMBER(10)", "false")],)
