@@ -176,6 +176,23 @@ def output_identification(facts: DataFrame, reports: DataFrame) -> DataFrame:
             .select("new_path", F.col("__found").isNotNull().alias("exists"), "out_code", "out_size"))
 
 
+def stray_outputs(refs: DataFrame, facts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Files of the second identification that no document row's new reference names,
+    with their code and size: 'superseded' when this run derived the name from a present
+    file (another match's output became the reference, or the row lost its reference),
+    'unknown' when no present file derives it. They are clean-up candidates before the
+    store is packaged. All joins are on unique names.
+    """
+    outs = identify.output_files(reports).select(F.col("filename").alias("path"), "out_code", "out_size")
+    used = (refs.filter(F.col("file_reference").isNotNull())
+            .select(F.col("file_reference").alias("path")).distinct())
+    derived = (facts.filter(F.col("new_path").isNotNull()).select(F.col("new_path").alias("path")).distinct()
+               .withColumn("__derived", F.lit(True)))
+    reason = F.when(F.col("__derived").isNotNull(), F.lit("superseded")).otherwise(F.lit("unknown"))
+    return (outs.join(used, "path", "left_anti").join(derived, "path", "left")
+            .select("path", "out_code", "out_size", reason.alias("reason")))
+
+
 def timed_out_files(facts: DataFrame, dispatches: DataFrame, completions: DataFrame) -> DataFrame:
     """Files with a timed-out office match: earliest dispatch and latest completion of each."""
     paths = facts.filter(F.col("timed_out")).select("path").distinct()

@@ -85,6 +85,17 @@ def durations_by_code(paired: DataFrame) -> DataFrame:
                  F.max(secs).alias("max_s"), F.avg(secs).alias("mean_s")))
 
 
+def slot_use(paired: DataFrame) -> DataFrame:
+    """Per pool slot: dispatches, done, timed out, seconds spent on the done ones, and the
+    first and last dispatch time (an idle or failing slot shows up here)."""
+    busy_us = F.unix_micros("done_at") - F.unix_micros("t0")
+    return (paired.groupBy("slot")
+            .agg(F.count(F.lit(1)).alias("dispatched"), F.count("done_at").alias("done"),
+                 F.count(F.when(F.col("done_at").isNull(), 1)).alias("timed_out"),
+                 (F.coalesce(F.sum(busy_us), F.lit(0)) / F.lit(1_000_000.0)).alias("done_busy_s"),
+                 F.min("t0").alias("first_t0"), F.max("t0").alias("last_t0")))
+
+
 def conversion_log(paired: DataFrame, zone: str = LOG_TIME_ZONE) -> DataFrame:
     """One log line per done dispatch: old, new, process, ts (completion time in ``zone``)."""
     return (paired.filter(F.col("done_at").isNotNull())

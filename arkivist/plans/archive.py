@@ -224,6 +224,12 @@ def output_identification(spark: SparkSession, root: str, table_name: str = DOCU
     return oc.output_identification(run.facts(), run.t.ident_reports)
 
 
+def stray_outputs(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
+    """Converted outputs in the store that no document row will reference."""
+    run = ArchiveRun(spark, root, table_name)
+    return oc.stray_outputs(oc.file_references(run.status(), run.facts()), run.facts(), run.t.ident_reports)
+
+
 def storage_change_by_code(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
     """Bytes before and after conversion per source code."""
     run = ArchiveRun(spark, root, table_name)

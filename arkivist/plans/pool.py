@@ -41,3 +41,8 @@ def dispatch_retries(spark: SparkSession, root: str) -> DataFrame:
     """Sources dispatched more than once: every attempt with its outcome and the gap
     since the previous attempt (retries point at conversions that keep failing)."""
     return pl.retries(paired(spark, root))
+
+
+def slot_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool slot: how many dispatches it took, finished and lost to the time limit."""
+    return pl.slot_use(paired(spark, root))

@@ -30,6 +30,7 @@ QUERY_FUNCTIONS = {
     "output_identification": archive.output_identification,
     "folder_outcomes": archive.folder_outcomes,
     "storage_change_by_code": archive.storage_change_by_code,
+    "stray_outputs": archive.stray_outputs,
     "timed_out_conversions": archive.timed_out_conversions,
     "email_render_failures": archive.email_render_failures,
     "collision_rows": archive.collision_rows,
@@ -56,6 +57,7 @@ QUERY_FUNCTIONS = {
     "final_sweep_missing_outputs": pool.final_sweep_missing_outputs,
     "conversion_durations_by_code": pool.conversion_durations_by_code,
     "dispatch_retries": pool.dispatch_retries,
+    "slot_utilisation": pool.slot_utilisation,
     "conversion_log_append": migration.conversion_log_append,
     "recipient_list": messages.recipient_list,
     "attachment_list": messages.attachment_list,
