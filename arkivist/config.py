@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,27 @@ DEFAULT_CONF = {
 }
 
 
+# Spark's RocksDB state store: keeps streaming state off the JVM heap, for state that
+# grows with the data (a de-duplication over every file seen).
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set session SQL settings for the duration of a block, then restore them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "arkivist",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arkivist.config import new_work_folder
+from arkivist.config import ROCKSDB_STATE_STORE, new_work_folder, session_settings
 from arkivist.streaming import feeds
 from arkivist.sources.tables import Tables
 
@@ -53,10 +53,13 @@ def run_progress(spark: SparkSession, root: str, work: str) -> DataFrame:
     def publish(counts: DataFrame, batch_id: int) -> None:
         counts.withColumn("total", F.lit(total).cast("long")).write.mode("overwrite").parquet(f"{work}/progress")
 
-    query = (feeds.progress_stream(events).writeStream.outputMode("complete")
-             .foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    # The de-duplication state holds every file seen, so it goes to the RocksDB state store
+    # (the provider is fixed when the query starts and kept in its checkpoint).
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}):
+        query = (feeds.progress_stream(events).writeStream.outputMode("complete")
+                 .foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.read.parquet(f"{work}/progress")
 
 
