@@ -42,6 +42,17 @@ def test_table_xml_reader_falls_back_on_split_rows(spark):
     assert [tuple(r) for r in back] == [("1", "text with </row> inside", None), ("2", None, "x")]
 
 
+def test_table_xml_reader_falls_back_on_a_nested_row(spark):
+    out = fresh()
+    with open(f"{out}/t.xml", "w", encoding="utf-8") as f:
+        f.write(f'<?xml version="1.0"?>\n<table xmlns="{TABLE_NAMESPACE}">\n'
+                "<row><c1>1</c1><c2><row><c1>x</c1></row></c2></row>\n"
+                "<row><c1>2</c1><c3>y</c3></row>\n</table>\n")
+    back = xml.read_table_xml(spark, out, 3).drop("row_seq")
+    whole = xml.read_table_xml_whole(spark, out, 3).drop("row_seq")
+    assert sorted(back.collect()) == sorted(whole.collect())
+
+
 def test_table_xml_reader_falls_back_on_rows_split_in_a_comment(spark):
     out = fresh()
     with open(f"{out}/t.xml", "w", encoding="utf-8") as f:
