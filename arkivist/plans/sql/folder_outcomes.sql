@@ -6,7 +6,7 @@ per_file AS (
 ),
 files AS (SELECT path, count(*) AS n_rows FROM present GROUP BY path)
 SELECT CASE WHEN contains(f.path, '/') THEN split_part(f.path, '/', 1) ELSE '' END AS folder,
-       count(*) AS files, sum(f.n_rows) AS n_rows,
+       count(*) AS files, sum(f.n_rows)::BIGINT AS n_rows,
        count(*) FILTER (WHERE o.file_outcome = 'converted') AS converted,
        count(*) FILTER (WHERE o.file_outcome = 'timed_out') AS timed_out,
        count(*) FILTER (WHERE o.file_outcome = 'unconverted') AS unconverted,

@@ -4,8 +4,8 @@ vis AS (
          EXISTS (SELECT 1 FROM doc d WHERE d.path = l.path) AS referenced
   FROM doc_listing l WHERE NOT regexp_matches(l.path, '(^|/)\.')
 )
-SELECT folder, count(*) AS files, coalesce(sum(length), 0) AS bytes,
+SELECT folder, count(*) AS files, coalesce(sum(length), 0)::BIGINT AS bytes,
        count(*) FILTER (WHERE referenced) AS referenced,
        count(*) FILTER (WHERE NOT referenced) AS orphans,
-       coalesce(sum(length) FILTER (WHERE NOT referenced), 0) AS orphan_bytes
+       coalesce(sum(length) FILTER (WHERE NOT referenced), 0)::BIGINT AS orphan_bytes
 FROM vis GROUP BY folder

@@ -5,6 +5,6 @@ outs AS (
   GROUP BY filename
 ),
 done AS (SELECT DISTINCT path, code, new_path FROM facts WHERE outcome = 'converted' AND NOT no_output)
-SELECT d.code, count(*) AS files, coalesce(sum(l.length), 0) AS in_bytes, coalesce(sum(o.out_size), 0) AS out_bytes
+SELECT d.code, count(*) AS files, coalesce(sum(l.length), 0)::BIGINT AS in_bytes, coalesce(sum(o.out_size), 0)::BIGINT AS out_bytes
 FROM done d LEFT JOIN doc_listing l ON l.path = d.path LEFT JOIN outs o ON o.filename = d.new_path
 GROUP BY d.code
