@@ -31,6 +31,8 @@ HOT_MIN_ROWS = 200_000
 ROWS_PER_BUCKET = 100_000
 # At most this many hot keys are tracked (the list is collected and put into the plan).
 MAX_HOT_KEYS = 1000
+# Rows one span of a global running total should hold at most (on a dense order).
+ROWS_PER_SPAN = 4_000_000
 # Inputs estimated no larger than one scan split fit one task whatever their keys, so
 # looking for hot keys in them is skipped.
 ONE_TASK_BYTES = 128 << 20
@@ -128,21 +130,25 @@ def bounded_rank(df: DataFrame, key: str, order: str, out: str = "rank",
 
 
 def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 256,
-                bounds_from: DataFrame | None = None) -> DataFrame:
+                bounds_from: DataFrame | None = None, rows_per_block: int = ROWS_PER_SPAN) -> DataFrame:
     """Add ``out``: sum of ``value`` over all rows with ``order`` <= this row's (a global running total).
 
-    ``order`` must be a unique integer column. The order range is cut into at most
-    ``blocks`` equal spans; each span sums locally, and the span totals (at most
-    ``blocks`` rows) are accumulated and joined back. The range is read from
-    ``bounds_from`` when given (a cheaper DataFrame whose ``order`` values cover those
-    of ``df``, such as the scan ``df`` was derived from), else from ``df`` itself.
+    ``order`` must be a unique integer column. The order range is cut into equal spans:
+    ``blocks`` of them, or more when the rows outnumber ``blocks * rows_per_block``, so
+    that on a dense order (a row sequence) no span holds more than about
+    ``rows_per_block`` rows however large the table grows. Each span sums locally, and
+    the span totals (one row per span, a size known before it is broadcast) are
+    accumulated and joined back. The range and row count are read from ``bounds_from``
+    when given (a cheaper DataFrame whose ``order`` values cover those of ``df``, such as
+    the scan ``df`` was derived from), else from ``df`` itself.
     """
     source = df if bounds_from is None else bounds_from
-    bounds = source.agg(F.min(order), F.max(order)).first()
-    lo, hi = bounds[0], bounds[1]
+    bounds = source.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    lo, hi, n_rows = bounds[0], bounds[1], bounds[2]
     if lo is None:
         return df.withColumn(out, F.lit(None).cast("long"))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
+    spans = max(blocks, math.ceil(n_rows / rows_per_block))
+    width = max(1, math.ceil((hi - lo + 1) / spans))
     blocked = df.withColumn("__block", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     totals = blocked.groupBy("__block").agg(F.sum(value).alias("__total"))
     before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)

@@ -66,12 +66,15 @@ def test_bounded_rank_breaks_ties(spark):
 
 def test_running_sum_equals_cumulative_sum(spark):
     df = _rows(spark).withColumn("k", (F.col("row_seq") % 4).cast("long"))
-    got = {r["row_seq"]: r["n"] for r in running_sum(df, "row_seq", "k", "n", blocks=9).collect()}
     total, expected = 0, {}
     for r in sorted(df.collect(), key=lambda r: r["row_seq"]):
         total += r["k"]
         expected[r["row_seq"]] = total
+    got = {r["row_seq"]: r["n"] for r in running_sum(df, "row_seq", "k", "n", blocks=9).collect()}
     assert got == expected
+    # More rows than blocks * rows_per_block: the spans multiply instead of growing.
+    many = {r["row_seq"]: r["n"] for r in running_sum(df, "row_seq", "k", "n", blocks=2, rows_per_block=25).collect()}
+    assert many == expected
 
 
 def test_pipeline_with_hot_paths_equals_plain(spark):
