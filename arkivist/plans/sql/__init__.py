@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file beside this module is one query; ``{{name}}`` marks a shared
 fragment from ``fragments.sql`` (common table expressions that several statements
 need, such as the document rows and the routed matches). ``QUERIES`` holds the
-expanded statements, keyed by query name.
+expanded statements, keyed by query name; ``CHECKS`` holds ``<name>.check.sql`` statements
+that state part of a query.
 """
 
 from __future__ import annotations
@@ -27,14 +28,18 @@ def _expand(sql: str, parts: dict[str, str]) -> str:
     return sql
 
 
-def _load() -> dict[str, str]:
+def _load(suffix: str) -> dict[str, str]:
     parts = _fragments()
     out = {}
     for entry in resources.files(__package__).iterdir():
         name = entry.name
-        if name.endswith(".sql") and name != "fragments.sql":
-            out[name[:-4]] = _expand(entry.read_text(encoding="utf-8"), parts)
+        if name.endswith(suffix) and name != "fragments.sql" and (suffix != ".sql" or not name.endswith(CHECK_SUFFIX)):
+            out[name[: -len(suffix)]] = _expand(entry.read_text(encoding="utf-8"), parts)
     return out
 
 
-QUERIES: dict[str, str] = _load()
+CHECK_SUFFIX = ".check.sql"
+QUERIES: dict[str, str] = _load(".sql")
+# Statements for the parts of a query that SQL can state when the whole cannot (a column
+# holding the time of writing, for instance), keyed by what they compute.
+CHECKS: dict[str, str] = _load(CHECK_SUFFIX)

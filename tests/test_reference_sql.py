@@ -89,3 +89,17 @@ def test_query_matches_reference_sql(spark, name, folder):
     assert df.columns == names
     ok, why = same_rows(rows_of_spark(df), expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_run_log_messages_match_check_sql(spark, folder):
+    from arkivist.plans.archive import ArchiveRun
+    from arkivist.plans.report import log_lines
+    from arkivist.plans.sql import CHECKS
+
+    root = data_dir(folder)
+    df = log_lines(ArchiveRun(spark, root)).drop("ts")
+    names, expected = rows_of_duck(duck(root), CHECKS["run_log_messages"])
+    assert df.columns == names
+    ok, why = same_rows(rows_of_spark(df), expected)
+    assert ok, why
