@@ -46,3 +46,25 @@ def test_pool_run_outputs(spark, small_dir):
     assert work.filter(~F.col("dst").startswith("out/")).count() == 0
     log = spark.read.parquet(f"{out}/conversion_log")
     assert log.count() == status.filter(F.col("status") == "done").count()
+
+
+def test_summary_report_holds_the_checked_sections_in_order(spark):
+    from conftest import data_dir
+
+    from arkivist.plans import archive, report
+
+    root = data_dir("odd")
+    lines = [r["line"] for r in report.summary_report(spark, root).orderBy("seq").collect()]
+    counters = [r["line"] for r in archive.report_counter_lines(spark, root).orderBy("line_no").collect()]
+    assert lines[:len(counters)] == counters
+    codes = archive.outcome_code_counts(spark, root)
+    for outcome, header in [("converted", report.CONVERTED_HEADER), ("unconverted", report.UNCONVERTED_HEADER)]:
+        expected = [r["line"] for r in codes.filter(F.col("outcome") == outcome).orderBy("order").collect()]
+        start = lines.index(header) + 2
+        assert lines[start:start + len(expected)] == expected, outcome
+    new = [r["line"] for r in archive.new_code_lines(spark, root).orderBy("order").collect()]
+    if new:
+        start = lines.index(report.NEW_CODES_HEADER) + 2
+        assert lines[start:start + len(new)] == new
+    assert lines.index(report.ORPHAN_HEADER) < lines.index(report.CONVERTED_HEADER) < lines.index(
+        report.UNCONVERTED_HEADER)
