@@ -56,8 +56,9 @@ def broadcast_limit(df: DataFrame) -> int:
 
 def find_hot_keys(df: DataFrame, key: str, min_rows: int = HOT_MIN_ROWS,
                   max_keys: int = MAX_HOT_KEYS) -> list[tuple[object, int]]:
-    """The keys with at least ``min_rows`` rows, largest first, at most ``max_keys`` of them."""
-    rows = (df.groupBy(key).count()
+    """The keys with at least ``min_rows`` rows, largest first, at most ``max_keys`` of them
+    (a null key matches nothing in a join, so it is never reported)."""
+    rows = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
             .filter(F.col("count") >= min_rows)
             .orderBy(F.desc("count"))
             .limit(max_keys)
@@ -188,7 +189,7 @@ def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value
     micros = F.unix_micros("__t")
     hot = []
     if not 0 <= estimated_bytes(left) + estimated_bytes(right) <= one_task_bytes:
-        hot = (events.groupBy("__k")
+        hot = (events.filter(F.col("__k").isNotNull()).groupBy("__k")
                .agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
                .filter(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(max_keys).collect())
     if hot:

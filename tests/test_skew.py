@@ -24,6 +24,8 @@ def test_find_hot_keys_bounded(spark):
     hot = find_hot_keys(_rows(spark), "path", min_rows=100, max_keys=5)
     assert hot[0] == ("hot", 200)
     assert all(c >= 100 for _, c in hot) and len(hot) <= 5
+    keyless = _rows(spark).unionByName(spark.range(5000, 5300).selectExpr("id AS row_seq", "CAST(NULL AS STRING) AS path"))
+    assert find_hot_keys(keyless, "path", min_rows=100, max_keys=5)[0] == ("hot", 200)
 
 
 def no_broadcast(spark):
@@ -132,3 +134,9 @@ def test_next_at_or_after_equals_brute_force(spark):
         assert {r["id"]: r["first"] for r in got.collect()} == expected, (min_rows, per_block)
     default = next_at_or_after(left, right, "src", "t0", "t1", "first")
     assert {r["id"]: r["first"] for r in default.collect()} == expected
+    # Many rows without a key never count as a busy key.
+    keyless = left.unionByName(spark.range(2000, 2040).selectExpr("id", "CAST(NULL AS STRING) AS src",
+                                                                  "TIMESTAMP '2026-03-01 00:00:00' AS t0"))
+    got = next_at_or_after(keyless, right, "src", "t0", "t1", "first", min_rows=20, rows_per_block=7,
+                           one_task_bytes=-1)
+    assert {r["id"]: r["first"] for r in got.collect()} == {**expected, **{i: None for i in range(2000, 2040)}}
