@@ -31,6 +31,8 @@ HOT_MIN_ROWS = 200_000
 ROWS_PER_BUCKET = 100_000
 # At most this many hot keys are tracked (the list is collected and put into the plan).
 MAX_HOT_KEYS = 1000
+# Salt buckets over which rows with a null join key are spread (they match nothing).
+NULL_KEY_BUCKETS = 256
 # Rows one span of a global running total should hold at most (on a dense order).
 ROWS_PER_SPAN = 4_000_000
 # Inputs estimated no larger than one scan split fit one task whatever their keys, so
@@ -99,10 +101,13 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
         return left.join(right, key, how)
     if not salt_from:
         raise ValueError("salt_from must name a deterministic row id of the left side")
-    buckets = F.coalesce(F.try_element_at(_bucket_map(hot, rows_per_bucket), F.col(key)), F.lit(1))
+    # Rows without a key match nothing, so they are spread over many buckets (and the
+    # lookup side's keyless rows are dropped) instead of all landing in one task.
+    buckets = (F.when(F.col(key).isNull(), F.lit(NULL_KEY_BUCKETS))
+               .otherwise(F.coalesce(F.try_element_at(_bucket_map(hot, rows_per_bucket), F.col(key)), F.lit(1))))
     salted_left = left.withColumn(
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), buckets.cast("long")))
-    salted_right = right.withColumn(
+    salted_right = right.filter(F.col(key).isNotNull()).withColumn(
         _SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets.cast("long") - 1)))
     return salted_left.join(salted_right, [key, _SALT], how).drop(_SALT)
 

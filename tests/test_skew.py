@@ -39,12 +39,16 @@ def restore_broadcast(spark):
 
 def test_spread_join_equals_plain_join(spark):
     no_broadcast(spark)
-    left, right = _rows(spark), _lookup(spark)
+    # Keyless rows on both sides: they must match nothing, whichever path they take.
+    left = _rows(spark).unionByName(spark.range(7000, 7100).selectExpr("id AS row_seq", "CAST(NULL AS STRING) AS path"))
+    right = _lookup(spark).unionByName(spark.createDataFrame([(None, 8)], "path STRING, v INT"))
     hot = find_hot_keys(left, "path", min_rows=50)
     for how in ["inner", "left", "left_semi", "left_anti"]:
-        plain = sorted(left.join(right, "path", how).collect())
-        spread = sorted(spread_join(left, right, "path", how, hot, salt_from=["row_seq"],
-                                    rows_per_bucket=16).collect())
+        def rows(df):
+            return sorted(df.collect(), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+        plain = rows(left.join(right, "path", how))
+        spread = rows(spread_join(left, right, "path", how, hot, salt_from=["row_seq"], rows_per_bucket=16))
         assert plain == spread, how
     restore_broadcast(spark)
 
