@@ -111,12 +111,15 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one left of each near-duplicate group: the one with the smallest id.
 
-    Columns stay as they are. Where several rows share the smallest id, one of them stays; rows
-    without an id stay only if their whole group has none.
+    Columns stay as they are. Where several rows share an id that stays, one of them does; so does one row at
+    most of those without an id. The join is with the ids to drop, which are far fewer than those to keep, so
+    the texts are shuffled only where even these are too many to broadcast.
     """
-    groups = stored(near_duplicates(docs, id_col, text_col, words, max_bits), "groups")
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component"))).groupBy("id").agg(F.count("*").alias("n"))
-    kept = stored(kept, "kept")
-    same = docs[id_col].eqNullSafe(kept["id"])
-    once = docs.join(kept.where("n = 1"), same, "left_semi")
-    return once.unionByName(docs.join(kept.where("n > 1"), same, "left_semi").dropDuplicates([id_col]))
+    groups = near_duplicates(docs, id_col, text_col, words, max_bits)
+    ids = stored(groups.groupBy("id").agg(
+        F.max(F.col("id").eqNullSafe(F.col("component"))).alias("stays"), F.count("*").alias("n")), "groups")
+    repeated = stored(ids.where("stays AND n > 1").select("id"), "repeated")
+    apart = stored(ids.where("NOT stays OR n > 1").select("id"), "apart")
+    once = docs.join(apart, docs[id_col].eqNullSafe(apart["id"]), "left_anti")
+    again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["id"]), "left_semi")
+    return once.unionByName(again.dropDuplicates([id_col]))
