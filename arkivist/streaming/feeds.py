@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arkivist.config import POOL_TIME_LIMIT_S
+from arkivist.config import POOL_TIME_LIMIT_S, path_exists
 from arkivist.operators import feed as fd
 from arkivist.operators import pool as pl
 from arkivist.sources.tables import SCHEMAS
@@ -58,15 +58,13 @@ def close_open_dispatches(streamed: DataFrame, dispatches: DataFrame, completion
                           limit_s: int = POOL_TIME_LIMIT_S) -> DataFrame:
     """Final state per dispatch: done_at (earliest qualifying completion) and status.
 
-    Dispatches the stream matched keep their earliest matched t1; every other
-    dispatch (emitted unmatched, or still open when the feed ended) is judged by
-    the batch pairing over the full tables.
+    Every dispatch gets the earlier of its match in the stream and the batch pairing over the
+    full tables: a completion that arrived after the watermark had passed it counts too.
     """
     matched = (streamed.filter(F.col("t1").isNotNull()).groupBy("dispatch_id")
                .agg(F.min("t1").alias("done_at")))
-    rest = dispatches.join(matched, "dispatch_id", "left_anti")
-    swept = pl.pair_dispatches(rest, completions, limit_s).select("dispatch_id", "done_at")
-    done = matched.unionByName(swept)
+    swept = pl.pair_dispatches(dispatches, completions, limit_s).select("dispatch_id", "done_at")
+    done = matched.unionByName(swept).groupBy("dispatch_id").agg(F.min("done_at").alias("done_at"))
     return (dispatches.select("dispatch_id", "src", "t0").join(done, "dispatch_id", "left")
             .select("dispatch_id", "src", "t0", "done_at",
                     F.when(F.col("done_at").isNotNull(), F.lit("done")).otherwise(F.lit("timed_out"))
@@ -74,8 +72,8 @@ def close_open_dispatches(streamed: DataFrame, dispatches: DataFrame, completion
 
 
 def event_key() -> F.Column:
-    """Digest of a whole event: equal events, equal key."""
-    return F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256)
+    """Digest of a whole event, its time to the microsecond: equal events, equal key."""
+    return F.sha2(F.to_json(F.struct(F.unix_micros("received_at").alias("at"), *EVENT_COLUMNS[1:])), 256)
 
 
 def _append_new_events(spark: SparkSession, sink: str):
@@ -84,11 +82,8 @@ def _append_new_events(spark: SparkSession, sink: str):
                  .withColumn("event_key", event_key())
                  .withColumn("received_day", F.to_date("received_at")))
         out = keyed.select(*fd.flat_columns(), "event_key", "received_day")
-        try:
-            stored = spark.read.parquet(sink)
-        except Exception:
-            stored = None
-        if stored is not None:
+        if path_exists(spark, sink):
+            stored = spark.read.schema(out.schema).parquet(sink)
             # Only the days this batch touches are read back (partition pruning).
             days = [r[0] for r in out.select("received_day").distinct().collect()]
             seen = stored.filter(F.col("received_day").isin(days)).select("event_key")

@@ -74,3 +74,31 @@ def test_dispatch_pairing_stream_equals_batch(spark):
     assert got == {1: "done", 2: "timed_out", 3: "done", 4: "timed_out"}
     batch = {r["dispatch_id"]: r["status"] for r in pl.pair_dispatches(dispatches, completions).collect()}
     assert got == batch
+
+
+def test_events_a_microsecond_apart_are_both_kept(spark):
+    """Two made-up events that differ by 1 microsecond, in two batches."""
+    from arkivist.config import new_work_folder
+    from arkivist.sources.tables import SCHEMAS
+    from arkivist.streaming.feeds import _append_new_events
+
+    sink = new_work_folder(spark, "events")
+    file = ("a.doc", "1", "fmt/40", "Word")
+    append = _append_new_events(spark, sink)
+    for number, micros in enumerate([1, 2, 2]):
+        at = dt.datetime(2026, 3, 1, 12, 0, 0, micros, tzinfo=dt.timezone.utc)
+        append(spark.createDataFrame([(at, "1", file, file)], SCHEMAS["conversion_events"]), number)
+    assert spark.read.parquet(sink).count() == 2
+
+
+def test_late_completion_counts_after_the_stream_matched_another(spark):
+    from arkivist.streaming.feeds import close_open_dispatches
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    after = [t0 + dt.timedelta(seconds=s) for s in (100, 500)]
+    dispatches = spark.createDataFrame([(1, "a", "a.pdf", "fmt/40", 0, t0)],
+                                       "dispatch_id LONG, src STRING, dst STRING, code STRING, slot INT, t0 TIMESTAMP")
+    completions = spark.createDataFrame([("a", t) for t in after], "src STRING, t1 TIMESTAMP")
+    streamed = spark.createDataFrame([(1, "a", t0, after[1])], "dispatch_id LONG, src STRING, t0 TIMESTAMP, t1 TIMESTAMP")
+    row = close_open_dispatches(streamed, dispatches, completions).first()
+    assert (row["status"], row["done_at"].timestamp()) == ("done", after[0].timestamp())
