@@ -19,10 +19,15 @@ IDENT_JSONL_SCHEMA = ("filename STRING, filesize BIGINT, "
                       "matches ARRAY<STRUCT<id: STRING, format: STRING, basis: STRING>>")
 
 
+# Quotes are doubled inside quoted fields, a backslash is an ordinary character, and outer
+# spaces belong to the field. An empty quoted field is an empty text, one without quotes is null.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_ident_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV report -> one row per file and match: filename, filesize, code, format."""
     schema = ", ".join(f"`{c}` STRING" for c in IDENT_CSV_COLUMNS)
-    raw = spark.read.option("header", "true").option("multiLine", "false").schema(schema).csv(path)
+    raw = spark.read.option("header", "true").schema(schema).options(**CSV_OPTIONS, nullValue="\0").csv(path)
     return raw.select("filename", F.col("filesize").try_cast("long").alias("filesize"),
                       F.col("id").alias("code"), "format")
 
@@ -42,6 +47,16 @@ def read_ident_json(spark: SparkSession, path: str, lines: bool = True) -> DataF
                     F.col("m.id").alias("code"), F.col("m.format").alias("format")))
 
 
+def read_ident_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON reports, one ``{"files": [...]}`` object a line -> one row per file entry.
+
+    ``filesize`` is the number as text; ``codes`` has the id of every match in report order.
+    """
+    schema = IDENT_JSON_SCHEMA.replace("filesize: BIGINT", "filesize: STRING")
+    files = spark.read.schema(schema).json(path).select(F.explode("files").alias("f")).select("f.*")
+    return files.select("filename", "filesize", F.transform("matches", lambda m: m["id"]).alias("codes"))
+
+
 def read_worklist(spark: SparkSession, path: str) -> DataFrame:
     """A plain work list, one path per line (a path may hold commas)."""
     return spark.read.text(path).select(F.col("value").alias("path")).filter(F.col("value") != "")

@@ -162,3 +162,32 @@ def test_text_log_refuses_to_restart(spark):
     except Exception:
         raised = True
     assert raised
+
+
+def test_table_xml_keeps_the_order_of_unequal_files(spark):
+    """The second file is much larger, so Spark reads it first; rows still follow the file names."""
+    from arkivist.config import new_work_folder
+    from arkivist.sources import xml
+
+    folder = new_work_folder(spark, "ordered")[len("file:"):]
+    os.makedirs(folder)
+    sizes, n = [5, 3000, 40], 0
+    for number, size in enumerate(sizes):
+        with open(os.path.join(folder, f"part-{number}.xml"), "w", encoding="utf-8") as file:
+            file.write("<table>" + "".join(f"<row><c1>{n + i}</c1></row>" for i in range(size)) + "</table>")
+        n += size
+    for read in (xml.read_table_xml, xml.read_table_xml_whole):
+        assert [int(r["c1"]) for r in read(spark, folder, 1).orderBy("row_seq").collect()] == list(range(n))
+
+
+def test_ident_csv_keeps_quotes_backslashes_and_spaces(spark):
+    from arkivist.config import new_work_folder
+    from arkivist.sources import reports
+
+    names = [' a "b", c.doc ', "back\\slash\\", '"', "plain.doc", "æ,ø"]
+    rows = spark.createDataFrame([(n, "7", "fmt/1", "") for n in names], "filename STRING, filesize STRING, id STRING, format STRING")
+    folder = new_work_folder(spark, "csv")
+    rows.select(*[c if c in rows.columns else F.lit(None).cast("string").alias(c) for c in reports.IDENT_CSV_COLUMNS]
+                ).write.option("header", "true").options(**reports.CSV_OPTIONS).csv(folder)
+    found = reports.read_ident_csv(spark, folder).collect()
+    assert sorted(map(tuple, found)) == sorted((n, 7, "fmt/1", "") for n in names)
