@@ -4,8 +4,8 @@ Document tables are heavily skewed: one shared template file can be referenced b
 large share of all rows. A plain shuffle join or a window partitioned by path would
 put all of those rows into one task. The helpers here keep every task bounded:
 
-- ``find_hot_keys`` finds the few keys holding many rows with one partially
-  aggregated pass and a bounded top-k (at most ``max_keys`` rows reach the driver).
+- ``find_hot_keys`` finds the keys holding many rows with one partially aggregated
+  pass and keeps them as a table, however many there are.
 - ``spread_join`` joins a skewed side to a side with few rows per key, spreading
   each hot key of the skewed side over several salt buckets and copying only the
   hot keys' rows of the other side once per bucket.
@@ -25,27 +25,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arkivist.config import new_work_folder
+
 # A key is hot when it holds at least this many rows.
 HOT_MIN_ROWS = 200_000
 # Rows of a hot key that one salt bucket should receive.
 ROWS_PER_BUCKET = 100_000
-# At most this many hot keys are tracked (the list is collected and put into the plan).
-MAX_HOT_KEYS = 1000
 # Salt buckets over which rows with a null join key are spread (they match nothing).
 NULL_KEY_BUCKETS = 256
 # Rows one span of a global running total should hold at most (on a dense order).
 ROWS_PER_SPAN = 4_000_000
-# Inputs estimated no larger than one scan split fit one task whatever their keys, so
-# looking for hot keys in them is skipped.
-ONE_TASK_BYTES = 128 << 20
+# Length of the time blocks in which events of one key are ordered.
+BLOCK_SECONDS = 6 * 3600
 
 _SALT = "__salt"
-
-HotKeys = Sequence[tuple[object, int]]
+_BUCKETS = "__buckets"
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound from file sizes; runs no job)."""
+    """The optimizer's size estimate of ``df``, from file sizes (in memory it can be larger; runs no job)."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
 
@@ -56,27 +54,17 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(conf.rstrip("bB")) if conf.rstrip("bB").lstrip("-").isdigit() else 10 << 20
 
 
-def find_hot_keys(df: DataFrame, key: str, min_rows: int = HOT_MIN_ROWS,
-                  max_keys: int = MAX_HOT_KEYS) -> list[tuple[object, int]]:
-    """The keys with at least ``min_rows`` rows, largest first, at most ``max_keys`` of them
-    (a null key matches nothing in a join, so it is never reported)."""
-    rows = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
-            .filter(F.col("count") >= min_rows)
-            .orderBy(F.desc("count"))
-            .limit(max_keys)
-            .collect())
-    return [(r[0], int(r[1])) for r in rows]
-
-
-def _bucket_map(hot: Sequence[tuple[object, int]], rows_per_bucket: int):
-    pairs = []
-    for value, count in hot:
-        pairs += [F.lit(value), F.lit(max(1, math.ceil(count / rows_per_bucket)))]
-    return F.create_map(*pairs)
+def find_hot_keys(df: DataFrame, key: str, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """``(key, count)`` of all keys with at least ``min_rows`` rows, as a stored table (a null key
+    matches nothing in a join, so it is never reported)."""
+    hot = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") >= min_rows)
+    path = new_work_folder(df.sparkSession, "hot-keys")
+    hot.write.parquet(path)
+    return df.sparkSession.read.schema(hot.schema).parquet(path)
 
 
 def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                hot: HotKeys | Callable[[], HotKeys] | None = None,
+                hot: DataFrame | Callable[[], DataFrame] | None = None,
                 salt_from: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` spread over salt buckets.
 
@@ -86,29 +74,29 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     task sends every row to the same place again. Supports inner, left, left_semi
     and left_anti joins.
 
-    When ``right`` is estimated below the session's broadcast limit, it is broadcast
-    and ``left`` is never shuffled, so hot keys cannot overload a task; ``hot`` may
-    then be a callable that is never called (no hot-key job runs).
+    ``hot`` is the table of ``find_hot_keys`` or a callable that makes it. When Spark would
+    broadcast ``right`` by its own size limit, ``left`` is never shuffled and hot keys cannot
+    overload a task, so the callable is not called (no hot-key job runs).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a spread join: {how}")
     limit = broadcast_limit(right)
     if 0 <= estimated_bytes(right) <= limit:
-        return left.join(F.broadcast(right), key, how)
+        return left.join(right, key, how)
     if callable(hot):
         hot = hot()
-    if not hot:
+    if hot is None:
         return left.join(right, key, how)
     if not salt_from:
         raise ValueError("salt_from must name a deterministic row id of the left side")
     # Rows without a key match nothing, so they are spread over many buckets (and the
     # lookup side's keyless rows are dropped) instead of all landing in one task.
-    buckets = (F.when(F.col(key).isNull(), F.lit(NULL_KEY_BUCKETS))
-               .otherwise(F.coalesce(F.try_element_at(_bucket_map(hot, rows_per_bucket), F.col(key)), F.lit(1))))
-    salted_left = left.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), buckets.cast("long")))
-    salted_right = right.filter(F.col(key).isNotNull()).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets.cast("long") - 1)))
+    sizes = hot.select(key, F.ceil(F.col("count") / rows_per_bucket).alias(_BUCKETS))
+    buckets = F.when(F.col(key).isNull(), F.lit(NULL_KEY_BUCKETS)).otherwise(F.coalesce(_BUCKETS, F.lit(1)))
+    salted_left = left.join(sizes, key, "left").withColumn(
+        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), buckets.cast("long"))).drop(_BUCKETS)
+    salted_right = right.filter(F.col(key).isNotNull()).join(sizes, key, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets.cast("long") - 1))).drop(_BUCKETS)
     return salted_left.join(salted_right, [key, _SALT], how).drop(_SALT)
 
 
@@ -167,22 +155,17 @@ def running_sum(df: DataFrame, order: str, value: str, out: str, blocks: int = 2
 
 
 def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value: str, out: str,
-                     min_rows: int = HOT_MIN_ROWS, rows_per_block: int = ROWS_PER_BUCKET,
-                     max_keys: int = MAX_HOT_KEYS, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
+                     block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Add ``out`` to every row of ``left``: the smallest ``value`` of ``right`` with the
     same ``key`` and ``value >= at`` (null when there is none). ``at`` and ``value`` are
     timestamps.
 
     A join on the key would pair every left row with every right row of its key, which
-    grows with the square of a busy key. Instead both sides go into one stream per key,
-    ordered by time from the latest, and a running minimum over the right rows seen so
-    far answers each left row; every row is touched once. Keys with at least
-    ``min_rows`` rows (at most ``max_keys`` of them, found by one aggregate) are first cut
-    into time blocks of about ``rows_per_block`` rows, ordered block by block; a left
-    row that finds nothing in its own block takes the earliest right value of the
-    key's later blocks, from a table of one row per block. When both inputs together
-    are estimated below ``one_task_bytes``, no key can outgrow a task and the search
-    for busy keys (a job) is skipped.
+    grows with the square of a busy key. Instead both sides go into one stream per key and
+    time block, ordered from the latest, and a running minimum over the right rows seen so
+    far answers each left row; every row is touched once. A left row that finds nothing in
+    its own block takes the earliest right value of the key's later blocks, from a table of
+    one row per key and block. So no task holds more of a busy key than one block's events.
     """
     cols = left.columns
     types = {f.name: f.dataType for f in left.schema.fields}
@@ -190,38 +173,15 @@ def next_at_or_after(left: DataFrame, right: DataFrame, key: str, at: str, value
     rhs = (right.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
            .select(*[F.lit(None).cast(types[c]).alias(c) for c in cols], F.col(key).alias("__k"),
                    F.col(value).alias("__t"), F.lit(1).alias("__kind")))
-    events = lhs.unionByName(rhs)
-    micros = F.unix_micros("__t")
-    hot = []
-    if not 0 <= estimated_bytes(left) + estimated_bytes(right) <= one_task_bytes:
-        hot = (events.filter(F.col("__k").isNotNull()).groupBy("__k")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
-               .filter(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(max_keys).collect())
-    if hot:
-        lows = F.create_map(*[x for h in hot for x in (F.lit(h["__k"]), F.lit(h["lo"]))])
-        widths = F.create_map(*[x for h in hot for x in (
-            F.lit(h["__k"]), F.lit(max(1, math.ceil((h["hi"] - h["lo"] + 1) * rows_per_block / h["n"]))))])
-        lo = F.try_element_at(lows, F.col("__k"))
-        block = F.when(lo.isNotNull() & micros.isNotNull(),
-                       F.floor((micros - lo) / F.try_element_at(widths, F.col("__k"))))
-        events = events.withColumn("__blk", F.coalesce(block, F.lit(0)).cast("long"))
-    else:
-        events = events.withColumn("__blk", F.lit(0).cast("long"))
+    block = F.floor(F.unix_micros("__t") / F.lit(block_seconds * 1_000_000))
+    events = lhs.unionByName(rhs).withColumn("__blk", F.coalesce(block, F.lit(0)))
     from_latest = (Window.partitionBy("__k", "__blk").orderBy(F.desc("__t"), F.desc("__kind"))
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     right_t = F.when(F.col("__kind") == 1, F.col("__t"))
-    events = events.withColumn("__in", F.min(right_t).over(from_latest))
-    rows = events.filter(F.col("__kind") == 0)
-    found = F.col("__in")
-    if hot:
-        hot_keys = [h["__k"] for h in hot]
-        later_blocks = Window.partitionBy("__k").orderBy(F.desc("__blk")).rowsBetween(
-            Window.unboundedPreceding, -1)
-        later = (events.filter(F.col("__k").isin(hot_keys))
-                 .groupBy("__k", "__blk").agg(F.min(right_t).alias("__bmin"))
-                 .withColumn("__later", F.min("__bmin").over(later_blocks))
-                 .select("__k", "__blk", "__later"))
-        rows = rows.join(later, ["__k", "__blk"], "left")
-        found = F.coalesce(F.col("__in"), F.col("__later"))
-    valid = F.col("__k").isNotNull() & F.col("__t").isNotNull()
-    return rows.select(*cols, F.when(valid, found).alias(out))
+    rows = events.withColumn("__in", F.min(right_t).over(from_latest)).filter(F.col("__kind") == 0)
+    later_blocks = Window.partitionBy("__k").orderBy(F.desc("__blk")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (events.filter(F.col("__k").isNotNull()).groupBy("__k", "__blk").agg(F.min(right_t).alias("__bmin"))
+             .withColumn("__later", F.min("__bmin").over(later_blocks))
+             .filter(F.col("__later").isNotNull()).select("__k", "__blk", "__later"))
+    found = F.when(F.col("__k").isNotNull() & F.col("__t").isNotNull(), F.coalesce("__in", "__later"))
+    return rows.join(later, ["__k", "__blk"], "left").select(*cols, found.alias(out))

@@ -20,12 +20,18 @@ def _lookup(spark):
     return spark.createDataFrame(data, "path STRING, v INT")
 
 
-def test_find_hot_keys_bounded(spark):
-    hot = find_hot_keys(_rows(spark), "path", min_rows=100, max_keys=5)
-    assert hot[0] == ("hot", 200)
-    assert all(c >= 100 for _, c in hot) and len(hot) <= 5
+def test_find_hot_keys_finds_all_of_them(spark):
+    assert [tuple(r) for r in find_hot_keys(_rows(spark), "path", min_rows=100).collect()] == [("hot", 200)]
     keyless = _rows(spark).unionByName(spark.range(5000, 5300).selectExpr("id AS row_seq", "CAST(NULL AS STRING) AS path"))
-    assert find_hot_keys(keyless, "path", min_rows=100, max_keys=5)[0] == ("hot", 200)
+    assert [tuple(r) for r in find_hot_keys(keyless, "path", min_rows=100).collect()] == [("hot", 200)]
+    many = spark.range(4800).selectExpr("id AS row_seq", "CAST(id % 1600 AS STRING) AS path")
+    hot = find_hot_keys(many, "path", min_rows=3)
+    assert hot.count() == 1600
+    lookup = spark.range(1600).selectExpr("CAST(id AS STRING) AS path", "id AS v")
+    no_broadcast(spark)
+    spread = spread_join(many, lookup, "path", "inner", hot, salt_from=["row_seq"], rows_per_bucket=1)
+    assert spread.count() == 4800 and spread.where("path = CAST(v AS STRING)").count() == 4800
+    restore_broadcast(spark)
 
 
 def no_broadcast(spark):
@@ -94,7 +100,7 @@ def test_pipeline_with_hot_paths_equals_plain(spark):
     no_broadcast(spark)
     plain = ArchiveRun(spark, root, hot_min_rows=10**12)
     spread = ArchiveRun(spark, root, hot_min_rows=3)
-    assert spread.hot() and not plain.hot()
+    assert spread.hot().count() and not plain.hot().count()
     for run_part in [lambda r: r.missing(), lambda r: r.present(), lambda r: r.outcomes(),
                      lambda r: r.references(),
                      lambda r: rc.repeat_references(r.present(), r.status(), r.hot),
@@ -131,16 +137,14 @@ def test_next_at_or_after_equals_brute_force(spark):
         later = [c["t1"] for c in rights
                  if r["src"] is not None and r["t0"] is not None and c["src"] == r["src"] and c["t1"] >= r["t0"]]
         expected[r["id"]] = min(later) if later else None
-    for min_rows, per_block in [(10**9, 10**5), (20, 7), (5, 1)]:
-        got = next_at_or_after(left, right, "src", "t0", "t1", "first", min_rows=min_rows,
-                               rows_per_block=per_block, one_task_bytes=-1)
+    for seconds in (10**6, 600, 7):
+        got = next_at_or_after(left, right, "src", "t0", "t1", "first", block_seconds=seconds)
         assert got.columns == ["id", "src", "t0", "first"]
-        assert {r["id"]: r["first"] for r in got.collect()} == expected, (min_rows, per_block)
+        assert {r["id"]: r["first"] for r in got.collect()} == expected, seconds
     default = next_at_or_after(left, right, "src", "t0", "t1", "first")
     assert {r["id"]: r["first"] for r in default.collect()} == expected
     # Many rows without a key never count as a busy key.
     keyless = left.unionByName(spark.range(2000, 2040).selectExpr("id", "CAST(NULL AS STRING) AS src",
                                                                   "TIMESTAMP '2026-03-01 00:00:00' AS t0"))
-    got = next_at_or_after(keyless, right, "src", "t0", "t1", "first", min_rows=20, rows_per_block=7,
-                           one_task_bytes=-1)
+    got = next_at_or_after(keyless, right, "src", "t0", "t1", "first", block_seconds=60)
     assert {r["id"]: r["first"] for r in got.collect()} == {**expected, **{i: None for i in range(2000, 2040)}}
