@@ -75,7 +75,10 @@ def match_facts(present_paths: DataFrame, reports: DataFrame, policy: DataFrame,
     with_flags = (routed.join(office_ok, "path", "left").join(mail_ok, "path", "left")
                   .withColumn("new_path", F.when(action.isin(*CONVERTING),
                                                  P.derived_name("path", P.action_suffix(action))))
-                  .join(outputs, "new_path", "left"))
+                  # Matches without a derived name look up their own path under a prefix no name has,
+                  # so they spread over all tasks instead of meeting under null.
+                  .withColumn("__output", F.coalesce("new_path", F.concat(F.lit("\0"), "path")))
+                  .join(outputs.withColumnRenamed("new_path", "__output"), "__output", "left"))
     return with_flags.select(
         "path", "filesize", "pos", "code", "format", "name", "action", "is_new",
         F.when(converted, F.lit("converted")).otherwise(F.lit("unconverted")).alias("outcome"),
@@ -206,12 +209,12 @@ def file_references(status: DataFrame, facts: DataFrame) -> DataFrame:
     """Per path named by rows: the value of the new reference column and whether it converted.
 
     Absent file: null. Otherwise the derived name of the file's last converted match
-    (highest pos) when its output exists, null when that output is missing, and the
+    (highest pos, then greatest code) when its output exists, null when that output is missing, and the
     path itself when nothing converted.
     """
     last = (facts.filter((F.col("outcome") == "converted") & F.col("action").isin(*CONVERTING))
             .groupBy("path")
-            .agg(F.max_by(F.struct("new_path", "no_output"), "pos").alias("last")))
+            .agg(F.max_by(F.struct("new_path", "no_output"), F.struct("pos", "code")).alias("last")))
     named = status.filter(F.col("n_rows").isNotNull()).select("path", "listed", "first_seq")
     ref = (F.when(~F.col("listed"), F.lit(None).cast("string"))
            .when(F.col("last").isNotNull(),

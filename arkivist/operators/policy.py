@@ -1,8 +1,7 @@
 """The format policy: one action per format code, and routing of identified matches by it.
 
-The policy is a small dimension (about a hundred codes), so it is joined by
-broadcast after its size is checked; the identified matches are never shuffled
-for it.
+The policy is a small dimension (about a hundred codes), so Spark broadcasts it by its own
+size limit and the identified matches are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -11,10 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arkivist.config import UNKNOWN_ACTION, UNKNOWN_NAME
-from arkivist.operators.skew import estimated_bytes
-
-# A lookup side is broadcast only while the optimizer's size estimate stays below this.
-MAX_BROADCAST_BYTES = 64 << 20
 
 ACTIONS = ("skip", "libreoffice", "email")
 
@@ -26,15 +21,9 @@ def last_wins(policy: DataFrame) -> DataFrame:
             .select("code", F.col("e.name").alias("name"), F.col("e.convert").alias("action")))
 
 
-def checked_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(lookup)`` when its estimated size is below ``max_bytes``; otherwise the
-    plain DataFrame, so the join falls back to a shuffle join."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup
-
-
 def route(matches: DataFrame, policy: DataFrame, code_col: str = "code") -> DataFrame:
     """Add name, action and is_new to each match; unknown codes get 'unknown...' and skip."""
-    resolved = checked_broadcast(last_wins(policy).withColumn("__known", F.lit(True)))
+    resolved = last_wins(policy).withColumn("__known", F.lit(True))
     joined = matches.join(resolved.withColumnRenamed("code", code_col), code_col, "left")
     return (joined
             .withColumn("name", F.coalesce("name", F.lit(UNKNOWN_NAME)))

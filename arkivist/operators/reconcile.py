@@ -9,14 +9,12 @@ path and so free of the skew of shared files; row-level results use
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arkivist.functions import paths as P
 from arkivist.functions.text import NON_ASCII_PATTERN, nfc
-from arkivist.operators.skew import bounded_rank, find_hot_keys, spread_join
+from arkivist.operators.skew import bounded_rank, spread_join
 
 CELLS = [f"c{i}" for i in range(1, 30)]
 
@@ -33,15 +31,10 @@ def document_rows(archive_rows: DataFrame, folder: str, keep_cells: bool = False
     return archive_rows.filter(F.col("folder") == F.lit(folder)).select(*cols)
 
 
-def all_reference_paths(archive_rows: DataFrame) -> DataFrame:
-    """raw_path and path of every archive row, all tables."""
+def all_reference_paths(archive_rows: DataFrame, *extra: str) -> DataFrame:
+    """raw_path and path of every archive row, all tables, with ``extra`` columns."""
     raw = P.raw_reference_path("c26", "c27", "c28", "c29")
-    return archive_rows.select("row_seq", raw.alias("raw_path"), P.normalize_path(raw).alias("path"))
-
-
-def path_hot_keys(rows: DataFrame, **kw) -> list[tuple[object, int]]:
-    """Paths shared by so many rows that row-level joins must spread them."""
-    return find_hot_keys(rows, "path", **kw)
+    return archive_rows.select("row_seq", *extra, raw.alias("raw_path"), P.normalize_path(raw).alias("path"))
 
 
 def path_status(rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -61,7 +54,7 @@ def path_status(rows: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def rows_with_listing(rows: DataFrame, listing: DataFrame, how: str,
-                      hot: Sequence[tuple[object, int]] | None) -> DataFrame:
+                      hot: DataFrame | None) -> DataFrame:
     """Rows joined to the listing on path (``how``: inner, left, left_anti ...), skew-spread."""
     return spread_join(rows, listing.select("path", "length"), "path", how, hot, salt_from=["row_seq"])
 
@@ -101,10 +94,9 @@ def reconcile_counts(status: DataFrame) -> DataFrame:
 
 def repeat_references(present: DataFrame, status: DataFrame, hot=None) -> DataFrame:
     """Present rows whose path an earlier row already names: first_seq and rank (>= 2)."""
-    ranked = bounded_rank(present.select("row_seq", "path"), "path", "row_seq", "rank")
-    repeats = ranked.filter(F.col("rank") >= 2)
     first = status.filter(F.col("n_rows") >= 2).select("path", "first_seq")
-    return spread_join(repeats, first, "path", "inner", hot, salt_from=["row_seq"]).select(
+    shared = spread_join(present.select("row_seq", "path"), first, "path", "inner", hot, salt_from=["row_seq"])
+    return bounded_rank(shared, "path", "row_seq", "rank").filter(F.col("rank") >= 2).select(
         "row_seq", "path", "first_seq", "rank")
 
 

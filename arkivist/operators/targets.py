@@ -26,7 +26,7 @@ def mirrored_targets(routed: DataFrame, root: str = "out") -> DataFrame:
     name = F.when(F.col("action").isin(*CONVERTING),
                   F.concat(P.stem(P.base_name("filename")), P.action_suffix("action"))
                   ).otherwise(P.base_name("filename"))
-    return routed.select("filename", "pos", "action", P.mirrored_path(root, "filename", name).alias("target"))
+    return routed.select("filename", "pos", "code", "action", P.mirrored_path(root, "filename", name).alias("target"))
 
 
 def copy_plan(targets: DataFrame, listing: DataFrame) -> DataFrame:
@@ -39,9 +39,14 @@ def copy_plan(targets: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def work_list(facts: DataFrame) -> DataFrame:
-    """One item per present file match that needs office or e-mail conversion."""
-    return (facts.filter(F.col("action").isin(*CONVERTING))
-            .select(F.col("path").alias("src"), "pos", "code", "action", F.col("new_path").alias("dst")))
+    """One item per present file and match position that needs office or e-mail conversion.
+
+    A file with two differing report rows can have two codes at one position; the smallest code
+    that needs conversion is taken.
+    """
+    item = F.min(F.struct("code", "action", "new_path"))
+    return (facts.filter(F.col("action").isin(*CONVERTING)).groupBy(F.col("path").alias("src"), "pos")
+            .agg(item.alias("i")).select("src", "pos", "i.code", "i.action", F.col("i.new_path").alias("dst")))
 
 
 def collisions(routed: DataFrame, listing: DataFrame) -> DataFrame:

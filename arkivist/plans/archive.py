@@ -19,6 +19,7 @@ from arkivist.operators import outcomes as oc
 from arkivist.operators import reconcile as rc
 from arkivist.operators import targets as tg
 from arkivist.operators.skew import HOT_MIN_ROWS, find_hot_keys
+from arkivist.sinks.writers import written
 from arkivist.sources.tables import Tables
 
 
@@ -58,10 +59,10 @@ class ArchiveRun:
         return rc.document_rows(archive_rows, self.folder, keep_cells)
 
     @cached_property
-    def _hot_keys(self) -> list[tuple[object, int]]:
+    def _hot_keys(self) -> DataFrame:
         return find_hot_keys(self.rows(), "path", min_rows=self.hot_min_rows)
 
-    def hot(self) -> list[tuple[object, int]]:
+    def hot(self) -> DataFrame:
         """Paths named by so many rows that row-level shuffle joins must spread them
         (found on first use; joins that broadcast their lookup side never ask)."""
         return self._hot_keys
@@ -115,8 +116,8 @@ class ArchiveRun:
 
 
 def missing_files(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """Document rows whose file is not in the listing, one line per row."""
-    return ArchiveRun(spark, root, table_name).missing().select("row_seq", "path")
+    """Document rows whose file is not in the listing, one line per row, as a written table."""
+    return written(ArchiveRun(spark, root, table_name).missing().select("row_seq", "path"), "missing")
 
 
 def present_rows(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
@@ -125,8 +126,8 @@ def present_rows(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABL
 
 
 def orphan_files(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """Listed files (hidden entries aside) that no document row refers to."""
-    return ArchiveRun(spark, root, table_name).orphans()
+    """Listed files (hidden entries aside) that no document row refers to, as a written table."""
+    return written(ArchiveRun(spark, root, table_name).orphans(), "orphans")
 
 
 def reconcile_counts(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
@@ -166,9 +167,9 @@ def reference_path(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_outcomes(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """Outcome of every match of every present document row."""
-    return ArchiveRun(spark, root, table_name).outcomes().select(
-        "row_seq", "path", "pos", "code", "action", "outcome", "timed_out", "is_new", "no_output")
+    """Outcome of every match of every present document row, as a written table."""
+    return written(ArchiveRun(spark, root, table_name).outcomes().select(
+        "row_seq", "path", "pos", "code", "action", "outcome", "timed_out", "is_new", "no_output"), "outcomes")
 
 
 def outcome_counts(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
@@ -243,9 +244,9 @@ def collision_rows(spark: SparkSession, root: str, table_name: str = DOCUMENT_TA
 
 
 def timed_out_conversions(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """Files whose office conversion did not finish in time."""
+    """Files whose office conversion did not finish in time, as a written table."""
     run = ArchiveRun(spark, root, table_name)
-    return oc.timed_out_files(run.facts(), run.t.dispatches, run.t.completions)
+    return written(oc.timed_out_files(run.facts(), run.t.dispatches, run.t.completions), "timed-out")
 
 
 def email_render_failures(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:

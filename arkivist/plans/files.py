@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from arkivist.config import DOCUMENT_TABLE
 from arkivist.operators import identify, policy as pol, reconcile as rc, targets as tg
 from arkivist.plans.archive import ArchiveRun
+from arkivist.sinks.writers import written
 from arkivist.sources.tables import Tables
 
 
@@ -47,7 +48,7 @@ def first_match_only(spark: SparkSession, root: str) -> DataFrame:
 def report_listing_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Report rows against the listing: not listed, not identified, sizes that disagree."""
     t = Tables(spark, root)
-    return identify.listing_mismatch(t.ident_reports, t.doc_listing)
+    return written(identify.listing_mismatch(t.ident_reports, t.doc_listing), "listing-mismatch")
 
 
 def policy_last_wins(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +84,7 @@ def files_per_code(spark: SparkSession, root: str) -> DataFrame:
     scope = rc.subfolder_scope(t.doc_listing).select(F.col("path").alias("filename"))
     routed = _routed(t).join(scope, "filename", "left_semi")
     files = routed.select("code", "filename", "filesize").distinct()
-    per_code = (files.groupBy("code").agg(F.count(F.lit(1)).alias("n_files"),
+    per_code = (files.groupBy("code").agg(F.countDistinct("filename").alias("n_files"),
                                          F.sum("filesize").cast("long").alias("bytes"))
                 .join(routed.groupBy("code").agg(F.min("action").alias("action")), "code"))
     total = routed.agg(F.count(F.lit(1)).alias("n_files"), F.sum("filesize").cast("long").alias("bytes"))
@@ -96,13 +97,13 @@ def mirrored_target(spark: SparkSession, root: str, out_root: str = "out") -> Da
     """Target of every listed identified file in a mirrored output tree."""
     t = Tables(spark, root)
     listed = t.doc_listing.select(F.col("path").alias("filename"))
-    return tg.mirrored_targets(_routed(t).join(listed, "filename", "left_semi"), out_root)
+    return tg.mirrored_targets(_routed(t).join(listed, "filename", "left_semi"), out_root).drop("code")
 
 
 def copy_plan(spark: SparkSession, root: str, out_root: str = "out") -> DataFrame:
     """Files needing no conversion, their mirrored target, and whether the source still exists."""
     t = Tables(spark, root)
-    return tg.copy_plan(mirrored_target(spark, root, out_root), t.doc_listing)
+    return written(tg.copy_plan(mirrored_target(spark, root, out_root), t.doc_listing), "copy-plan")
 
 
 def output_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -113,4 +114,4 @@ def output_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def worklist_export(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
     """Work list for the external converters: present file matches that need conversion."""
-    return tg.work_list(ArchiveRun(spark, root, table_name).facts())
+    return written(tg.work_list(ArchiveRun(spark, root, table_name).facts()), "worklist")

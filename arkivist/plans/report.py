@@ -18,6 +18,7 @@ from arkivist.operators import outcomes as oc
 from arkivist.operators import reconcile as rc
 from arkivist.operators.skew import running_sum, spread_join
 from arkivist.plans.archive import ArchiveRun
+from arkivist.sinks.writers import written
 
 MISSING_HEADER = "Filreferanser som manglet filer:"
 ORPHAN_HEADER = "Filer som manglet referanse fra databasen:"
@@ -41,8 +42,8 @@ def path_sections(run: ArchiveRun) -> DataFrame:
 
 
 def report_path_sections(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """The report's path lists, each under its header."""
-    return path_sections(ArchiveRun(spark, root, table_name))
+    """The report's path lists, each under its header, as a written table."""
+    return written(path_sections(ArchiveRun(spark, root, table_name)), "path-sections")
 
 
 def report_lines(run: ArchiveRun) -> DataFrame:
@@ -106,10 +107,12 @@ def log_lines(run: ArchiveRun) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("k"),
                      F.sort_array(F.collect_list(F.struct("pos", "code"))).alias("__codes")))
     refs = oc.file_references(run.status(), facts)
-    outs = identify.output_files(run.t.ident_reports).select(F.col("filename").alias("file_reference"),
+    outs = identify.output_files(run.t.ident_reports).select(F.col("filename").alias("__output"),
                                                              "out_codes")
     per_path = (refs.join(per_file, "path", "left")
-                .join(outs, "file_reference", "left")
+                # Paths without a reference look up a name no output has, and so don't meet in one task.
+                .withColumn("__output", F.coalesce("file_reference", F.concat(F.lit("\0"), "path")))
+                .join(outs, "__output", "left")
                 .select("path", "present", "file_reference", "ref_converted", "k",
                         F.transform("__codes", lambda x: x["code"]).alias("codes"), "out_codes"))
     rows = spread_join(run.rows().select("row_seq", "path"), per_path, "path", "left", run.hot,
@@ -130,5 +133,5 @@ def log_lines(run: ArchiveRun) -> DataFrame:
 
 
 def run_log_lines(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """The run log's lines."""
-    return log_lines(ArchiveRun(spark, root, table_name))
+    """The run log's lines, as a written table."""
+    return written(log_lines(ArchiveRun(spark, root, table_name)), "run-log")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arkivist.config import METADATA_NAMESPACE, TABLE_NAMESPACE
+from arkivist.config import METADATA_NAMESPACE, TABLE_NAMESPACE, new_work_folder
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -17,6 +17,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write a result table to a fresh folder under the shared checkpoint folder; return it read back."""
+    path = new_work_folder(df.sparkSession, label)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table_xml(df: DataFrame, path: str, cells: list[str]) -> None:
     """Write archive rows as XML in the table namespace, cells in the given order.
 

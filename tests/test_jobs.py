@@ -68,3 +68,47 @@ def test_summary_report_holds_the_checked_sections_in_order(spark):
         assert lines[start:start + len(new)] == new
     assert lines.index(report.ORPHAN_HEADER) < lines.index(report.CONVERTED_HEADER) < lines.index(
         report.UNCONVERTED_HEADER)
+
+
+def test_file_with_two_report_rows_counts_once(spark):
+    """A file reported twice with different formats gives one work item per match position."""
+    from arkivist.operators import targets
+
+    facts = spark.createDataFrame(
+        [("a/x.doc", 1, "fmt/40", "libreoffice", "a/x.pdf"), ("a/x.doc", 1, "fmt/39", "libreoffice", "a/x.pdf"),
+         ("a/x.doc", 2, "x-fmt/430", "email", "a/x.txt"), ("a/y.txt", 1, "fmt/1", "skip", None)],
+        "path STRING, pos INT, code STRING, action STRING, new_path STRING")
+    assert sorted(map(tuple, targets.work_list(facts).collect())) == [
+        ("a/x.doc", 1, "fmt/39", "libreoffice", "a/x.pdf"), ("a/x.doc", 2, "x-fmt/430", "email", "a/x.txt")]
+
+
+def test_conversion_log_keeps_earlier_lines(spark, small_dir):
+    from arkivist.config import new_work_folder
+    from arkivist.plans.migration import conversion_log_append
+
+    log = new_work_folder(spark, "log")
+    added = conversion_log_append(spark, small_dir, log).count()
+    first = sorted(spark.read.parquet(log).collect())
+    conversion_log_append(spark, small_dir, log)
+    both = spark.read.parquet(log)
+    assert added > 0 and both.count() == 2 * added and sorted(both.distinct().collect()) == sorted(set(first))
+
+
+def test_change_log_gives_each_changed_row_its_reason(spark):
+    import os
+
+    from arkivist.plans import archive, migration
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = {r["row_seq"]: r for r in archive.file_references(spark, root).collect()}
+    changes = {r["row_seq"]: r for r in migration.reference_changes(spark, root).collect()}
+    assert set(changes) == {k for k, r in rows.items() if r["file_reference"] != r["path"]}
+    for key, change in changes.items():
+        row = rows[key]
+        assert (change["old_path"], change["new_reference"]) == (row["path"], row["file_reference"])
+        assert change["reason"] == ("file missing" if not row["present"] else
+                                    "converted" if row["file_reference"] else "output missing")
+    replaced = {r["path"]: r["file_reference"] for r in rows.values()
+                if r["file_reference"] not in (None, r["path"])}
+    broken = migration.broken_table_references(spark, root).collect()
+    assert broken and all(replaced[r["old_path"]] == r["new_reference"] and r["row_seq"] not in rows for r in broken)
