@@ -27,7 +27,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 # Documents drawn to learn the weights from.
 TRAINING_DOCUMENTS = 20_000
 # Posterior from which a token that no pattern matched is marked.
-CERTAIN = 0.9
+CERTAIN = 0.7
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -153,7 +153,11 @@ class Field:
 
 
 def _learn(examples: list[Graph], steps: int = 300, penalty: float = 1.0) -> Field:
-    """Weights that make each token's label likely given its neighbours' labels (pseudo-likelihood)."""
+    """Weights that make each token's label likely given its neighbours' labels (pseudo-likelihood).
+
+    A token that no pattern matched but that resembles a matched one may be the same thing written another way;
+    its label is unknown, so nothing is learned from it.
+    """
     labels, width = len(KINDS) + 1, len(_features("0", "0"))
     if not examples:
         return Field(np.zeros((width, labels)), np.zeros((labels, labels)), 0.0)
@@ -166,12 +170,13 @@ def _learn(examples: list[Graph], steps: int = 300, penalty: float = 1.0) -> Fie
     np.add.at(after, near[:, 0], hot[near[:, 1]])
     np.add.at(similar, alike[:, 1], hot[alike[:, 0]])
     np.add.at(similar, alike[:, 0], hot[alike[:, 1]])
+    sure = ((y > 0) | (similar[:, 1:].sum(axis=1) == 0))[:, None]
     unary, chain, agree = np.zeros((x.shape[1], labels)), np.zeros((labels, labels)), 0.0
     size = 4.0 * len(y)
     for _ in range(steps):
         score = x @ unary + before @ chain + after @ chain.T + agree * similar
         likely = np.exp(score - score.max(axis=1, keepdims=True))
-        off = hot - likely / likely.sum(axis=1, keepdims=True)
+        off = sure * (hot - likely / likely.sum(axis=1, keepdims=True))
         unary += 4 * (x.T @ off - penalty * unary) / size
         chain += 4 * (before.T @ off + off.T @ after - penalty * chain) / size
         agree += 4 * ((off * similar).sum() - penalty * agree) / size
