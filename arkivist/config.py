@@ -16,6 +16,8 @@ REFERENCE_COLUMN_TYPE = "VARCHAR(255)"
 OFFICE_TIME_LIMIT_S = 360
 # Seconds after which a pool dispatch without completion counts as stale.
 POOL_TIME_LIMIT_S = 900
+# Seconds a worker that handles single files may take for one office conversion.
+WORKER_TIME_LIMIT_S = 180
 # Display name and action given to a format code the policy does not know.
 UNKNOWN_NAME = "unknown..."
 UNKNOWN_ACTION = "skip"

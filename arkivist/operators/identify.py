@@ -34,6 +34,17 @@ def first_matches(reports: DataFrame, pass_name: str = "input") -> DataFrame:
             .select("filename", "h.code", "h.format"))
 
 
+def identified_files(reports: DataFrame, pass_name: str) -> DataFrame:
+    """One row per filename with a match: code and format of its first match, and its size.
+
+    Of several report rows the smallest by code, format and size counts, nulls first.
+    """
+    first = F.try_element_at("matches", F.lit(1))
+    found = F.min(F.struct(first["id"].alias("code"), first["format"].alias("format"), "filesize"))
+    return (reports.filter((F.col("pass") == pass_name) & (F.size("matches") > 0))
+            .groupBy("filename").agg(found.alias("f")).select("filename", "f.*"))
+
+
 def output_files(reports: DataFrame) -> DataFrame:
     """Per converted output name found by the second identification: its first code and size.
 

@@ -249,6 +249,29 @@ def storage_change(facts: DataFrame, listing: DataFrame, reports: DataFrame) ->
                  F.coalesce(F.sum("out_size"), F.lit(0)).cast("long").alias("out_bytes")))
 
 
+def store_manifest(status: DataFrame, facts: DataFrame, reports: DataFrame) -> DataFrame:
+    """The document store after the migration: path, origin, length and the rows naming each file.
+
+    A file whose rows got another reference is gone unless a conversion made one of that name.
+    Every join is on names that are unique on both sides.
+    """
+    refs = file_references(status, facts).join(status.select("path", "n_rows"), "path")
+    sizes = (reports.filter(F.col("pass") == "output").groupBy(F.col("filename").alias("path"))
+             .agg(F.min("filesize").alias("out_size")))
+    made = (facts.filter((F.col("outcome") == "converted") & ~F.col("no_output"))
+            .select(F.col("new_path").alias("path")).distinct().join(sizes, "path").withColumn("made", F.lit(True)))
+    gone = refs.filter(F.col("file_reference") != F.col("path")).select("path", F.lit(True).alias("gone"))
+    named = refs.groupBy(F.col("file_reference").alias("path")).agg(F.sum("n_rows").alias("n_rows"))
+    origin = F.when(F.col("made").isNull(), "original").when(F.col("listed"), "overwritten").otherwise("converted")
+    return (status.filter("listed").select("path", "listed", "length")
+            .join(made, "path", "full_outer").join(gone, "path", "left")
+            .filter(F.col("gone").isNull() | F.col("made").isNotNull())
+            .join(named.filter(F.col("path").isNotNull()), "path", "left")
+            .select("path", origin.alias("origin"),
+                    F.when(F.col("made").isNull(), F.col("length")).otherwise(F.col("out_size")).alias("length"),
+                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+
+
 def email_failures(facts: DataFrame, messages: DataFrame) -> DataFrame:
     """E-mail matches that did not render: 'no_message' or 'bad_date'."""
     failed = (facts.filter((F.col("action") == "email") & (F.col("outcome") == "unconverted"))

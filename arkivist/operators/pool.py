@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from arkivist.config import LOG_TIME_ZONE, POOL_TIME_LIMIT_S
 from arkivist.functions.dates import log_time
+from arkivist.functions.paths import derived_name
 from arkivist.operators import identify
 from arkivist.operators.skew import bounded_rank, find_hot_keys, next_at_or_after, spread_join
 
@@ -96,6 +97,23 @@ def slot_use(paired: DataFrame) -> DataFrame:
                  F.min("t0").alias("first_t0"), F.max("t0").alias("last_t0")))
 
 
+def handling_log(routed: DataFrame, paired: DataFrame, readable: DataFrame, zone: str = LOG_TIME_ZONE) -> DataFrame:
+    """One log line per file the pool handled: old, new, process, ts (time of logging in ``zone``).
+
+    Copied files and e-mails come from the routed matches inside subfolders, office files from the
+    dispatches that finished. ``readable`` has the path of every message that renders, once.
+    """
+    rendered = (F.col("action") == "email") & F.col("__readable").isNotNull()
+    handled = (routed.filter(F.col("filename").contains("/") & F.col("action").isin("skip", "email"))
+               .join(readable.select(F.col("path").alias("filename"), F.lit(True).alias("__readable")), "filename", "left")
+               .select(F.col("filename").alias("old"),
+                       F.when(rendered, derived_name("filename", ".txt")).otherwise(F.col("filename")).alias("new"),
+                       F.when(rendered, "converted").otherwise("unconverted").alias("process")))
+    office = paired.filter(F.col("status") == "done").select(
+        F.col("src").alias("old"), F.col("dst").alias("new"), F.lit("converted").alias("process"))
+    return handled.unionByName(office).withColumn("ts", log_time(zone=zone))
+
+
 def conversion_log(paired: DataFrame, zone: str = LOG_TIME_ZONE) -> DataFrame:
     """One log line per done dispatch: old, new, process, ts (completion time in ``zone``)."""
     return (paired.filter(F.col("done_at").isNotNull())

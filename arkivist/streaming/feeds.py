@@ -12,6 +12,7 @@
   whole event, looking only at the days the batch touches), so a batch that is
   retried after a failure writes nothing twice and no event is dropped for being
   late.
+- ``read_messages``: the same feed as workers send it, one JSON message a line; broken messages are marked.
 - ``progress_stream``: files done per kind of handling, updated as events arrive.
 """
 
@@ -29,21 +30,27 @@ from arkivist.sources.tables import SCHEMAS
 EVENT_COLUMNS = ["received_at", "container", "input", "output"]
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` from ``folder`` with its declared schema.
-
-    ``fmt`` 'parquet' reads ``<name>.parquet`` files; 'json' reads JSON-lines files
-    named ``<name>*.json`` (the worker feed's wire form).
-    """
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ``<name>*.parquet`` files of a table from ``folder`` with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if fmt == "json":
-        return reader.option("pathGlobFilter", f"{name}*.json").json(folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream worker results from text files in ``folder``, one JSON message a line.
+
+    Columns: those of an event, ``valid``, and ``message`` with the line itself where it is not valid: no JSON,
+    or without a container or an input file name.
+    """
+    event = F.from_json("value", f"{SCHEMAS['conversion_events']}, broken STRING",
+                        {**fd.MESSAGE_OPTIONS, "columnNameOfCorruptRecord": "broken"})
+    parsed = spark.readStream.text(folder).select("value", event.alias("e")).select("value", "e.*")
+    valid = F.col("broken").isNull() & F.col("container").isNotNull() & F.col("input.filename").isNotNull()
+    return parsed.select(*EVENT_COLUMNS, F.when(~valid, F.col("value")).alias("message"), valid.alias("valid"))
+
+
 def pair_dispatch_stream(dispatches: DataFrame, completions: DataFrame,
                          limit_s: int = POOL_TIME_LIMIT_S, lateness: str = "6 hours") -> DataFrame:
     """Left outer stream-stream join: (dispatch_id, src, t0, t1) with t1 null for unmatched."""

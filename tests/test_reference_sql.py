@@ -59,6 +59,8 @@ QUERY_FUNCTIONS = {
     "dispatch_retries": pool.dispatch_retries,
     "slot_utilisation": pool.slot_utilisation,
     "conversion_log_append": migration.conversion_log_append,
+    "worker_run": migration.worker_run,
+    "migrated_store_manifest": migration.migrated_store_manifest,
     "recipient_list": messages.recipient_list,
     "attachment_list": messages.attachment_list,
     "message_iso_date": messages.message_iso_date,
@@ -103,3 +105,16 @@ def test_run_log_messages_match_check_sql(spark, folder):
     assert df.columns == names
     ok, why = same_rows(rows_of_spark(df), expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_handling_log_matches_check_sql_but_for_its_time(spark, folder):
+    from arkivist.plans.sql import CHECKS
+
+    root = data_dir(folder)
+    df = migration.pool_handling_log(spark, root)
+    assert df.filter(~df["ts"].rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")).count() == 0
+    names, expected = rows_of_duck(duck(root), CHECKS["pool_handling_log"])
+    assert df.drop("ts").columns == names
+    ok, why = same_rows(rows_of_spark(df.drop("ts")), expected)
+    assert ok, why

@@ -102,3 +102,49 @@ def test_late_completion_counts_after_the_stream_matched_another(spark):
     streamed = spark.createDataFrame([(1, "a", t0, after[1])], "dispatch_id LONG, src STRING, t0 TIMESTAMP, t1 TIMESTAMP")
     row = close_open_dispatches(streamed, dispatches, completions).first()
     assert (row["status"], row["done_at"].timestamp()) == ("done", after[0].timestamp())
+
+
+def test_dispatcher_sets_broken_messages_aside_and_resumes(spark):
+    """Made-up worker messages in two deliveries, some broken on purpose."""
+    import json
+
+    from arkivist.plans.streams import run_dispatcher
+
+    def line(name, out, code, at="2026-03-02T10:00:00.000001Z", container="1"):
+        return json.dumps({"received_at": at, "container": container, "input": {"filename": name, "pronom": "fmt/40"},
+                           "output": {"filename": out, "pronom": code}})
+
+    def deliver(name, *lines):
+        with open(f"{feed}/{name}.json", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines))
+
+    feed, work = fresh(), fresh()
+    listing = spark.createDataFrame([("a.doc",), ("b.doc",), ("c.doc",), (".d",), ("e.doc",)], "path STRING")
+    deliver("1", line("a.doc", "a.pdf", "fmt/95"), line("a.doc", "a.pdf", "fmt/95"), line("b.doc", "b.pdf", None),
+            '{"container": "1", "input": {"filename": "e.doc"', line("e.doc", "e.doc", "fmt/1", container=None), line(None, "x", "y"))
+    first = run_dispatcher(spark, feed, listing, work, f"{work}/first")
+    assert {(r["filename"], r["results"], r["state"]) for r in first.collect()} == {
+        ("a.doc", 1, "converted"), ("b.doc", 1, "failed"), ("c.doc", 0, "no_result"), ("e.doc", 0, "no_result")}
+    deliver("2", line("a.doc", "a.pdf", "fmt/95", at="2026-03-02T10:00:00.000002Z"), line("b.doc", "b.doc", "fmt/40"),
+            line("z.doc", "z.pdf", "fmt/95"))
+    second = {r["filename"]: r for r in run_dispatcher(spark, feed, listing, work, f"{work}/second").collect()}
+    assert second["a.doc"]["results"] == 2 and second["a.doc"]["last_at"].microsecond == 2
+    assert second["b.doc"]["state"] == "kept" and not second["z.doc"]["listed"]
+    assert {r[0] for r in spark.read.parquet(f"{work}/second/worklist").collect()} == {"c.doc", "e.doc"}
+    assert spark.read.parquet(f"{work}/messages").filter("NOT valid AND message IS NOT NULL").count() == 3
+    assert {r["kind"]: r["done"] for r in spark.read.parquet(f"{work}/progress").collect()} == {
+        "converted": 2, "failed": 1, "kept": 1}
+
+
+def test_worker_messages_are_read_by_the_dispatcher(spark, small_dir):
+    from arkivist.plans.migration import run_worker
+    from arkivist.plans.streams import run_dispatcher
+    from arkivist.sources.tables import Tables
+
+    out = fresh() + "/worker"
+    run_worker(spark, small_dir, out)
+    results = spark.read.parquet(f"{out}/results")
+    states = run_dispatcher(spark, f"{out}/messages", Tables(spark, small_dir).doc_listing, fresh(), fresh() + "/result")
+    expected = {r["in_file"]: {"no_output": "failed"}.get(r["status"], r["status"]) for r in results.collect()}
+    assert {r["filename"]: r["state"] for r in states.collect()} == expected
+    assert spark.read.parquet(f"{out}/emails").filter("text IS NULL").count() == 0
