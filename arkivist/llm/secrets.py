@@ -3,15 +3,18 @@
 The second kind reads source and configuration syntax as pairs of a name and a value: ``name = "x"``,
 ``"name": "x"``, ``export NAME=x``, ``name: x``. A value may join literals and names with ``+``; names
 assigned before stand for their literals, so ``a = "..."; password = a`` marks the literal of ``a``.
-A literal counts when its name's score and its own strength together pass a threshold.
+A literal counts when its name's score and its own strength together pass a threshold. Without quotes it
+ends at white space, at a bracket or at ``&``, and may have 4,096 characters.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +35,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _NAME = re.compile(r"""(?<![\w.$-])(["'`]?)([A-Za-z_][\w.-]*+)\1[\x20\t]*+(?::=|=>|[:=](?![:=]))[\x20\t]*+""", re.ASCII)
 _QUOTED = re.compile(r""""((?:\\.|[^"\\\n])*+)"|'((?:\\.|[^'\\\n])*+)'|`((?:\\.|[^`\\\n])*+)`""")
-_BARE = re.compile(r"""\$\{?[A-Za-z_]\w*+\}?|[^\s"'`,;(){}\[\]<>+]++""", re.ASCII)
+_BARE = re.compile(r"""\$\{?[A-Za-z_]\w*+\}?|[^\s"'`,;(){}\[\]<>+&]{1,4096}+(?![^\s"'`,;(){}\[\]<>+&])""", re.ASCII)
 _JOIN = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"example|change_?me|placeholder|your[_-]|xxxx|\*\*\*|^(?:true|false|null|none|todo)$", re.IGNORECASE)
@@ -111,15 +114,12 @@ def find_secrets(text: str | None, threshold: float = THRESHOLD) -> list[Span]:
         added = {place for name, value, places in assigned_literals(text)
                  if (sensitive := name_score(name)) >= threshold and sensitive * literal_score(value) >= threshold
                  for place in places}
-        base = sorted((start, end) for start, end, _ in found)
-        found += [(*place, "literal") for place in added if not _covered(place, base)]
+        starts = sorted((start, end) for start, end, _ in found)
+        reach = [0, *accumulate((end for _, end in starts), max)]  # how far the first n spans go
+        found += [(*place, "literal") for place in added if reach[bisect(starts, (place[0], len(text)))] < place[1]]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def _covered(place: tuple[int, int], spans: list[tuple[int, int]]) -> bool:
-    return any(start <= place[0] and place[1] <= end for start, end in spans)
-
-
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, spans)`` of every document; offsets count characters, the end is exclusive.
 

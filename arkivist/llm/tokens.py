@@ -29,8 +29,8 @@ MAX_TOKENS = 1024
 SEGMENT_CHARS = 1 << 16
 # The split pattern of byte-level BPE: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-# A new part always starts before a single space between two words.
-_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+# A new part always starts at white space after a word, and at a full-width stop or comma after a letter.
+_SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])|(?<=[\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])(?=[\u3001\u3002\uff0c])")
 _NEEDS_LIBRARY = re.compile("[^\x00-ɏ‐-‧]|<\\|")
 
 

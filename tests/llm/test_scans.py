@@ -53,6 +53,14 @@ def test_literals_of_sensitive_names_are_found_through_constants():
     assert [text[a:b] for a, b, _ in secrets.find_secrets(text)] == ["Xk29!fQz77a", "qT8s-", "Zp41mmQ0x9"]
 
 
+def test_long_lines_of_assignments_take_linear_time():
+    # Made-up credentials at the end of one very long line each.
+    for filler in ("a=b&" * 200_000, "key=x=" * 2_000, "pwd=Xk29!fQz77a;" * 20_000):
+        text = filler + " auth_key=Zp41mmQ0x9"
+        found = secrets.find_secrets(text)
+        assert text[slice(*found[-1][:2])] == "Zp41mmQ0x9"
+
+
 def test_repeated_number_takes_the_label_of_its_full_form():
     # Made-up phone numbers and texts.
     def example(i):

@@ -81,6 +81,10 @@ def test_tokens_equal_the_library(odd_docs, no_docs):
         assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
         assert encoder.count(text) == len(encoder.encode(text))
     assert "".join(tokens.segments("ab cd ef gh", 4)) == "ab cd ef gh" and len(list(tokens.segments("ab cd ef gh", 4))) > 1
+    for text in ("ab \n\n cd\t\t<|endoftext|> x\r\n\r\n  y's ", "漢字、かな。カナ, 12。a"):
+        parts = list(tokens.segments(text * 50, 3))
+        assert len(parts) > 50 and [i for p in parts for i in encoder.encode(p)] == encoder.library.encode(
+            text * 50, add_special_tokens=False).ids
     assert tokens.count_tokens(odd_docs).where("n_tokens = 0").count() == 2 and tokens.count_tokens(no_docs).count() == 0
 
 
