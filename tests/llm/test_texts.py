@@ -39,6 +39,22 @@ def test_base_score_is_the_exact_unigram_score(odd_docs, no_docs):
     assert all(r["base_score"] == 0 and r["n_known"] == 0 for r in lm.score(odd_docs, no_docs).collect())
 
 
+def test_rare_ngrams_count_in_a_large_training_text(spark):
+    # 2.4 million tokens of filler; "rare" and the pair "rare pair" come once.
+    training = spark.range(8).selectExpr("id AS doc_id", "repeat('filler ', 300000) AS text").unionByName(
+        spark.createDataFrame([(8, "rare pair")], "doc_id BIGINT, text STRING"))
+    docs = spark.createDataFrame([(0, "rare pair"), (1, "pair rare"), (2, "never met")], "doc_id BIGINT, text STRING")
+    scores = {r["id"]: r["score"] for r in lm.score(docs, training).collect()}
+    total, types, counts = 8 * 300_001 + 3, 4, {"rare": 1, "pair": 1, "end": 9}
+
+    def log(word, after):
+        return math.log10(lm.PAIR_WEIGHT * after + (1 - lm.PAIR_WEIGHT) * (counts.get(word, 0) + 1) / (total + types + 1))
+
+    assert scores[0] == pytest.approx(log("rare", 1 / 9) + log("pair", 1) + log("end", 1), abs=0.1)
+    assert scores[1] == pytest.approx(log("pair", 0) + log("rare", 0) + log("end", 0), abs=0.1)
+    assert scores[2] == pytest.approx(2 * log("never", 0) + log("end", 0), abs=0.1)
+
+
 def test_count_filter_reads_counts_back():
     draw = np.random.default_rng(3)
     keys, counts = draw.integers(0, 1 << 62, 5000).astype(np.uint64), draw.integers(4, 5000, 5000)
