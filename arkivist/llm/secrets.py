@@ -4,16 +4,18 @@ The second kind reads source and configuration syntax as pairs of a name and a v
 ``"name": "x"``, ``export NAME=x``, ``name: x``. A value may join literals and names with ``+``; names
 assigned before stand for their literals, so ``a = "..."; password = a`` marks the literal of ``a``.
 A literal counts when its name's score and its own strength together pass a threshold. Without quotes it
-ends at white space, at a bracket or at ``&``, and may have 4,096 characters.
+ends at white space, at a bracket or at ``&``. Values may have any length and any number of joined literals; within
+one joined value, names stand for what they held before it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -35,10 +37,18 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _NAME = re.compile(r"""(?<![\w.$-])(["'`]?)([A-Za-z_][\w.-]*+)\1[\x20\t]*+(?::=|=>|[:=](?![:=]))[\x20\t]*+""", re.ASCII)
 _QUOTED = re.compile(r""""((?:\\.|[^"\\\n])*+)"|'((?:\\.|[^'\\\n])*+)'|`((?:\\.|[^`\\\n])*+)`""")
-_BARE = re.compile(r"""\$\{?[A-Za-z_]\w*+\}?|[^\s"'`,;(){}\[\]<>+&]{1,4096}+(?![^\s"'`,;(){}\[\]<>+&])""", re.ASCII)
+_VARIABLE = re.compile(r"\$\{?[A-Za-z_]\w*+\}?", re.ASCII)
+_RUN = re.compile(r"""[^\s"'`,;(){}\[\]<>+&]++""", re.ASCII)
+_REFERENCE = re.compile(r"[${]*+([A-Za-z_][\w.-]*+)[}$]*+", re.ASCII)
 _JOIN = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PLACEHOLDER = re.compile(r"example|change_?me|placeholder|your[_-]|xxxx|\*\*\*|^(?:true|false|null|none|todo)$", re.IGNORECASE)
+_FILLER = r"example|change_?me|placeholder|your[_-]|xxxx|\*\*\*"
+_PLACEHOLDER = re.compile(_FILLER, re.IGNORECASE)
+_PLACEHOLDER_START = re.compile(f"(?={_FILLER})", re.IGNORECASE)
+_EDGE = len("placeholder") - 1
+# Longer literals are counted from sums kept at every so many characters, longer joined values from every so many parts.
+_BLOCK = 1024
+_PARTS = 16
 
 # How strongly a word in a name says that its value is a secret.
 SENSITIVE_WORDS = {
@@ -69,40 +79,141 @@ def name_score(name: str) -> float:
     return 1 - left
 
 
-def literal_score(value: str) -> float:
-    """From 0 to 1: how much a literal looks like a key or password and not like a word or placeholder."""
-    if len(value) < 8 or " " in value or _PLACEHOLDER.search(value):
-        return 0.0
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    classes = sum(any(map(test, value)) for test in (str.islower, str.isupper, str.isdigit)) + (not value.isalnum())
-    return min(1.0, entropy / 3.5) * (0.5 if classes < 2 else 1.0)
-
-
-def assigned_literals(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """Each name with its value and the places of the literals that make it up."""
-    known: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-    for pair in _NAME.finditer(text):
-        at, value, places = pair.end(), "", []
-        while True:
-            if quoted := _QUOTED.match(text, at):
-                group = quoted.lastindex
-                value += quoted[group]
-                places = [*places, quoted.span(group)]
-                at = quoted.end()
-            elif bare := _BARE.match(text, at):
-                constant = known.get(bare[0].strip("${}"))
-                value += constant[0] if constant else bare[0]
-                places = places + (constant[1] if constant else [bare.span()])
-                at = bare.end()
-            else:
+@dataclass(frozen=True, slots=True)
+class _Summary:
+    """What the score of a literal needs: its characters, both edges, and whether it holds a placeholder."""
+
+    counts: Counter
+    head: str
+    tail: str
+    placeholder: bool
+
+    def __add__(self, other: _Summary) -> _Summary:
+        return _Summary(self.counts + other.counts, (self.head + other.head)[:_EDGE], (self.tail + other.tail)[-_EDGE:],
+                        self.placeholder or other.placeholder or bool(_PLACEHOLDER.search(self.tail + other.head)))
+
+    def score(self) -> float:
+        """From 0 to 1: how much a literal looks like a key or password and not like a word or placeholder."""
+        length = self.counts.total()
+        if length < 8 or " " in self.counts or self.placeholder:
+            return 0.0
+        shares = [n / length for n in self.counts.values()]
+        entropy = -sum(p * math.log2(p) for p in shares if p)
+        classes = sum(any(map(test, self.counts)) for test in (str.islower, str.isupper, str.isdigit)) + (
+            not all(map(str.isalnum, self.counts)))
+        return min(1.0, entropy / 3.5) * (0.5 if classes < 2 else 1.0)
+
+
+@dataclass(slots=True, eq=False)
+class _Value:
+    """A literal's place or the value of a name, and what is joined to it."""
+
+    part: tuple[int, int] | _Value
+    rest: _Value | None
+    summary: _Summary | None = None
+    marked: bool = False
+
+
+class _Assignments:
+    """The values assigned in one text. Values share their parts, so that time and memory follow the text's length."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.known: dict[str, _Value] = {}
+        self.after: dict[int, _Value | None] = {}  # what is joined to a part, by the part's end
+        self.run = 0, 0
+        self.sums: list[Counter] = []
+        self.placeholders: list[int] = []
+
+    def values(self) -> Iterator[tuple[str, _Value]]:
+        """Each name with its value, in the order of the text."""
+        for pair in _NAME.finditer(self.text):
+            if found := self._part(pair.end()):
+                part, end = found
+                value = _Value(part, self._joined(end))
+                if isinstance(part, _Value) or part[0] < part[1] or self.summary(value).counts:
+                    self.known[pair[2]] = value
+                    yield pair[2], value
+
+    def _part(self, at: int) -> tuple[tuple[int, int] | _Value, int] | None:
+        """The literal or known name at a position, and where it ends."""
+        if quoted := _QUOTED.match(self.text, at):
+            return quoted.span(quoted.lastindex), quoted.end()
+        if variable := _VARIABLE.match(self.text, at):
+            end = variable.end()
+        else:
+            if not self.run[0] <= at < self.run[1]:
+                run = _RUN.match(self.text, at)
+                if not run:
+                    return None
+                self.run = run.span()
+            end = self.run[1]
+        name = _REFERENCE.fullmatch(self.text, at, end)
+        constant = self.known.get(name[1]) if name else None
+        if constant:
+            constant.summary = self.summary(constant)
+        return constant or (at, end), end
+
+    def _joined(self, end: int) -> _Value | None:
+        """What is joined with ``+`` to the part that ends here; each place is read once."""
+        path = []
+        while end not in self.after:
+            join = _JOIN.match(self.text, end)
+            found = self._part(join.end()) if join else None
+            if not found:
+                self.after[end] = None
                 break
-            joined = _JOIN.match(text, at)
-            if not joined or len(places) > 64:
-                break
-            at = joined.end()
-        if value:
-            known[pair[2]] = value, places
-            yield pair[2], value, places
+            path.append((end, *found))
+            end = found[1]
+        for i, (start, part, stop) in enumerate(reversed(path), 1):
+            value = self.after[start] = _Value(part, self.after[stop])
+            if i % _PARTS == 0:
+                value.summary = self.summary(value)
+        return self.after[path[0][0] if path else end]
+
+    def summary(self, value: _Value | None) -> _Summary:
+        parts = []
+        while value and not value.summary:
+            parts.append(value.part)
+            value = value.rest
+        total = value.summary if value else _Summary(Counter(), "", "", False)
+        for part in reversed(parts):
+            total = (part.summary if isinstance(part, _Value) else self._literal(*part)) + total
+        return total
+
+    def _literal(self, start: int, end: int) -> _Summary:
+        text = self.text
+        if end - start <= _BLOCK:
+            value = text[start:end]
+            return _Summary(Counter(value), value[:_EDGE], value[-_EDGE:], bool(_PLACEHOLDER.search(value)))
+        if not self.sums:
+            self.sums = list(accumulate((Counter(text[i:i + _BLOCK]) for i in range(0, len(text), _BLOCK)), initial=Counter()))
+            self.placeholders = [m.start() for m in _PLACEHOLDER_START.finditer(text)]
+        first, last = start // _BLOCK, end // _BLOCK
+        counts = (self.sums[last] + Counter(text[last * _BLOCK:end])) - (self.sums[first] + Counter(text[first * _BLOCK:start]))
+        at = bisect_left(self.placeholders, start)
+        return _Summary(counts, text[start:start + _EDGE], text[end - _EDGE:end],
+                        at < len(self.placeholders) and self.placeholders[at] < end)
+
+
+def secret_literals(text: str, threshold: float) -> set[tuple[int, int]]:
+    """Places of the literals that make up the values of sensitive names."""
+    assignments, found = _Assignments(text), set()
+    for name, value in assignments.values():
+        sensitive = name_score(name)
+        if sensitive < threshold or sensitive * assignments.summary(value).score() < threshold:
+            continue
+        left = [value]
+        while left:
+            part = left.pop()
+            while part and not part.marked:
+                part.marked = True
+                if isinstance(part.part, _Value):
+                    left.append(part.part)
+                else:
+                    found.add(part.part)
+                part = part.rest
+    return found
 
 
 def find_secrets(text: str | None, threshold: float = THRESHOLD) -> list[Span]:
@@ -111,9 +222,7 @@ def find_secrets(text: str | None, threshold: float = THRESHOLD) -> list[Span]:
         return []
     found = base_spans(text)
     if "=" in text or ":" in text:
-        added = {place for name, value, places in assigned_literals(text)
-                 if (sensitive := name_score(name)) >= threshold and sensitive * literal_score(value) >= threshold
-                 for place in places}
+        added = secret_literals(text, threshold)
         starts = sorted((start, end) for start, end, _ in found)
         reach = [0, *accumulate((end for _, end in starts), max)]  # how far the first n spans go
         found += [(*place, "literal") for place in added if reach[bisect(starts, (place[0], len(text)))] < place[1]]

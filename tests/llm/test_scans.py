@@ -53,9 +53,23 @@ def test_literals_of_sensitive_names_are_found_through_constants():
     assert [text[a:b] for a, b, _ in secrets.find_secrets(text)] == ["Xk29!fQz77a", "qT8s-", "Zp41mmQ0x9"]
 
 
+def test_literals_of_any_length_and_number_are_found():
+    # Made-up keys.
+    draw = random.Random(4)
+    key = "".join(draw.choices("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789/", k=9000))
+    pieces = ["".join(draw.choices("ABCDEFGHabcdefgh0123456789", k=12)) for _ in range(200)]
+    for value in (key, "+".join(pieces)):
+        text = f"PRIVATE_KEY={value} end"
+        spans = secrets.secret_literals(text, secrets.THRESHOLD)
+        assert sorted(text[a:b] for a, b in spans) == sorted(value.split("+"))
+    doubled = 'k0 = "Xk29!fQz77a"\n' + "".join(f"k{i + 1} = k{i} + k{i}\n" for i in range(2000)) + "password = k2000"
+    assert (6, 17) in secrets.secret_literals(doubled, secrets.THRESHOLD)
+
+
 def test_long_lines_of_assignments_take_linear_time():
     # Made-up credentials at the end of one very long line each.
-    for filler in ("a=b&" * 200_000, "key=x=" * 2_000, "pwd=Xk29!fQz77a;" * 20_000):
+    for filler in ("a=b&" * 200_000, "key=x=" * 2_000, "pwd=Xk29!fQz77a;" * 20_000,
+                   "key=x=" * 20_000, "key=x+" * 20_000):
         text = filler + " auth_key=Zp41mmQ0x9"
         found = secrets.find_secrets(text)
         assert text[slice(*found[-1][:2])] == "Zp41mmQ0x9"
