@@ -28,6 +28,7 @@ HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 _BLOCK = 1 << 16
+_ROW_KEY = "_simhash_row"
 
 
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
@@ -96,30 +97,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``component`` is the smallest id reachable over links between fingerprints, the document's own
     included. Null and empty texts have fingerprint 0 and are linked like any other; copies share a
-    fingerprint and are never paired with each other. A repeated row keeps its repeats; a null id
-    takes part in no component but its fingerprint's. Other columns of ``docs`` are not read.
+    fingerprint and are never paired with each other. A repeated row keeps its repeats. Rows without an id
+    are linked too; ``component`` is null where none of the linked rows has an id. Other columns of ``docs``
+    are not read.
     """
     prints = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    groups = connected_components(link_fingerprints(distinct.where("id IS NOT NULL"), max_bits))
-    lookup = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    links = link_fingerprints(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
+    groups = stored(distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")), "groups")
+    lookup = groups.select("fingerprint", "group").join(
+        groups.groupBy("group").agg(F.min("first").alias("component")), "group")
     return prints.join(lookup, "fingerprint").select("id", "fingerprint", "component")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with one left of each near-duplicate group: the one with the smallest id.
+    """The documents with one row left of each near-duplicate group: the one with the smallest id.
 
-    Columns stay as they are. Where several rows share an id that stays, one of them does; so does one row at
-    most of those without an id. The join is with the ids to drop, which are far fewer than those to keep, so
+    Columns stay as they are. Rows are told apart by a key of their own, so ids may be null or repeated: rows
+    with different texts all stay, and a row without an id stays only where its group has no id. The rows are
+    stored with their keys first. The join is with the keys to drop, which are far fewer than those to keep, so
     the texts are shuffled only where even these are too many to broadcast.
     """
-    groups = near_duplicates(docs, id_col, text_col, words, max_bits)
-    ids = stored(groups.groupBy("id").agg(
-        F.max(F.col("id").eqNullSafe(F.col("component"))).alias("stays"), F.count("*").alias("n")), "groups")
-    repeated = stored(ids.where("stays AND n > 1").select("id"), "repeated")
-    apart = stored(ids.where("NOT stays OR n > 1").select("id"), "apart")
-    once = docs.join(apart, docs[id_col].eqNullSafe(apart["id"]), "left_anti")
-    again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["id"]), "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col]))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn(_ROW_KEY, key), "rows")
+    groups = near_duplicates(rows, _ROW_KEY, text_col, words, max_bits)
+    apart = stored(groups.where("id.row <> component.row").select("id.row"), "apart")
+    return rows.join(apart, rows[_ROW_KEY]["row"] == apart["row"], "left_anti").drop(_ROW_KEY)

@@ -90,6 +90,21 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.keep_one(no_docs).count() == 0
 
 
+def test_keep_one_takes_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, "red apples fall from old trees"), (None, "seven ships sail over cold seas"), (None, "red apples fall from old trees"),
+            (3, "a quiet town sleeps below the hill"), (3, "nobody reads the long manual twice"),
+            (4, "a quiet town sleeps below the hill"), (None, "nobody reads the long manual twice")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3], rows[4]], key=str)
+
+
+def test_near_duplicates_link_over_rows_without_id(spark, monkeypatch):
+    # Made-up fingerprints: the one in the middle is two bits from each of the others, which differ in four.
+    prints = spark.createDataFrame([(1, 0b0011), (None, 0), (2, 0b1100)], "id BIGINT, fingerprint BIGINT")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: prints)
+    assert {r["component"] for r in simhash.near_duplicates(prints).collect()} == {1}
+
+
 def test_tokens_equal_the_library(odd_docs, no_docs):
     encoder = tokens.encoder(tokens.default_tokenizer())
     texts = [r["text"] or "" for r in odd_docs.collect()] + ["it's 12,5 \t x\n\n y  ", "'s'll don't", " a", "\x1c b\x85"]
