@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arkivist.llm import embeddings, lm, mixing, packing, pii, secrets, simhash, tokens, topk, toxicity
+from arkivist.llm import (embeddings, lm, mixing, packing, pii, ranking, secrets, simhash, substrings, tokens, topk,
+                          toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -110,3 +111,15 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     found = embeddings.near_duplicates(_table(spark, root, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = ranking.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document, those removed as repeated passages, and a digest of the text that stays."""
+    found = substrings.drop_repeats(_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
