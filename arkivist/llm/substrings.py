@@ -113,6 +113,9 @@ def _rows(part: pa.RecordBatch, runs: WordRuns, first: np.ndarray, last: np.ndar
           keys: list[np.ndarray]) -> pa.RecordBatch:
     doc = np.searchsorted(runs.first, first, side="right") - 1
     taken = part.select(["id", "row"]).take(pa.array(doc))
+    # Only rows to compare must meet those with their anchor; the others are spread.
+    own = _mixed(taken.column("row").to_numpy().view(np.uint64) + first.astype(np.uint64))
+    keys = [np.where(step == COMPARE, keys[0], own), *keys[1:]]
     numbers = [first - runs.first[doc], last - runs.first[doc], step, *(k.view(np.int64) for k in keys)]
     return pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(n, pa.int64()) for n in numbers)],
                                       ["id", "row", "first", "last", "step", "anchor", "words"])
