@@ -21,6 +21,8 @@ WORKER_TIME_LIMIT_S = 180
 # Display name and action given to a format code the policy does not know.
 UNKNOWN_NAME = "unknown..."
 UNKNOWN_ACTION = "skip"
+# How the policy file names a code that it gets for the first time; the format's name follows.
+NEW_CODE_NAME = "IKKE REGISTERT TIDLIGERE - "
 # Zone used for the time stamps written to the conversion log.
 LOG_TIME_ZONE = "Europe/Oslo"
 # XML namespaces of the archive format.

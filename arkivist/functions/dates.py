@@ -47,8 +47,11 @@ def iso_date(text: Column) -> Column:
 
 
 def log_time(ts: Column | None = None, zone: str | None = None) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of a time stamp (now when none), optionally in ``zone``."""
+    """'yyyy-MM-dd HH:mm:ss' text of a time stamp (now when none) in ``zone``, or in the session's zone when none."""
     t = F.current_timestamp() if ts is None else ts
-    if zone:
-        t = F.from_utc_timestamp(t, zone)
-    return F.date_format(t, "yyyy-MM-dd HH:mm:ss")
+    if zone is None:
+        return F.date_format(t, "yyyy-MM-dd HH:mm:ss")
+    # Wall time without a zone, counted from the epoch, so the session's zone plays no part.
+    seconds = F.make_dt_interval(secs=(F.unix_seconds(t)).cast("decimal(18,6)"))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")

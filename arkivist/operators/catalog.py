@@ -68,9 +68,3 @@ def catalog_summary(catalog: DataFrame) -> DataFrame:
     return catalog.select("table_pos", "folder", "name",
                           F.size("columns.column").cast("int").alias("n_columns"),
                           last["name"].alias("last_name"), last["type"].alias("last_type"))
-
-
-def first_by_position(df: DataFrame, key: str, position: str) -> DataFrame:
-    """Keep, per ``key``, the row with the lowest ``position`` (small tables only)."""
-    w = Window.partitionBy(key).orderBy(position)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arkivist.config import UNKNOWN_ACTION, UNKNOWN_NAME
+from arkivist.config import NEW_CODE_NAME, UNKNOWN_ACTION, UNKNOWN_NAME
 
 ACTIONS = ("skip", "libreoffice", "email")
 
@@ -32,6 +32,21 @@ def route(matches: DataFrame, policy: DataFrame, code_col: str = "code") -> Data
             .drop("__known"))
 
 
+def with_new_codes(policy: DataFrame, reports: DataFrame) -> DataFrame:
+    """The policy with each code once, and every code of ``reports`` that it lacks.
+
+    Columns: code, name, action, origin ('policy' or 'new') and n_files, the identified files with the code. A
+    new code is skipped and named after its format, the smallest name if it has several.
+    """
+    met = (reports.select("filename", F.explode("matches").alias("m")).filter("m.id IS NOT NULL")
+           .groupBy(F.col("m.id").alias("code")).agg(F.countDistinct("filename").alias("n_files"), F.min("m.format").alias("format")))
+    known = last_wins(policy).withColumn("origin", F.lit("policy"))
+    return known.join(met, "code", "full").select(
+        "code", F.when(F.col("origin").isNull(), F.concat(F.lit(NEW_CODE_NAME), F.coalesce("format", F.lit("")))).otherwise(F.col("name")).alias("name"),
+        F.coalesce("action", F.lit(UNKNOWN_ACTION)).alias("action"), F.coalesce("origin", F.lit("new")).alias("origin"),
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"))
+
+
 def conflicts(policy: DataFrame, matches: DataFrame) -> DataFrame:
     """Codes the policy defines more than once: every definition, whether it is the one
     kept (the last), whether the definitions disagree, and how many identified matches

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arkivist.functions import paths as P
 from arkivist.operators.outcomes import CONVERTING
 from arkivist.operators.skew import spread_join
+from arkivist.sinks.writers import written
 
 
 def output_names(listing: DataFrame) -> DataFrame:
@@ -81,3 +82,20 @@ def colliding_rows(present: DataFrame, facts: DataFrame, listing: DataFrame, hot
     per_file = claims.join(bad, "target").select("path", "target", "n_sources", "exists")
     return spread_join(present.select("row_seq", "path"), per_file, "path", "inner", hot,
                        salt_from=["row_seq"]).select("row_seq", "path", "target", "n_sources", "exists")
+
+
+def split_work(files: DataFrame, workers: int) -> DataFrame:
+    """Deal files ``(path, length)`` out to workers 1 to ``workers``, even in number and in bytes.
+
+    The files are dealt in turn from the longest to the shortest. So numbers differ by one at most, and bytes by no more than
+    the longest file has. Each file's place in that order comes from its place in a sorted, stored table.
+    """
+    order = [F.desc("length"), "path"]
+    placed = written(files.select("path", "length").orderBy(*order).withColumn("at", F.monotonically_increasing_id()), "by-length")
+    part = F.shiftright("at", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    place = F.col("earlier") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("part", part).join(earlier, "part").select(
+        "path", (place % workers + 1).cast("int").alias("worker"), "length")

@@ -18,7 +18,9 @@ from arkivist.operators import catalog as cat
 from arkivist.operators import outcomes as oc
 from arkivist.operators import reconcile as rc
 from arkivist.operators import targets as tg
-from arkivist.operators.skew import HOT_MIN_ROWS, find_hot_keys
+from arkivist.operators.repair import probable_files
+from arkivist.operators.skew import HOT_MIN_ROWS, find_hot_keys, spread_join
+from arkivist.operators.validate import column_breaks
 from arkivist.sinks.writers import written
 from arkivist.sources.tables import Tables
 
@@ -261,3 +263,31 @@ def file_references(spark: SparkSession, root: str, table_name: str = DOCUMENT_T
     new_column = run.table.new_column if run.table else None
     return run.references().select("row_seq", "path", "present", "file_reference", "dup_ref",
                                    F.lit(new_column).cast("string").alias("new_column"))
+
+
+def missing_reference_repair(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
+    """For each document row whose file is missing, the listed file that it probably means."""
+    run = ArchiveRun(spark, root, table_name)
+    missing = run.missing().select("row_seq", "path")
+    return spread_join(missing, probable_files(missing, run.listing), "path", "left", run.hot, salt_from=["row_seq"]).select(
+        "row_seq", "path", "outside", "match_round", "n_candidates", "proposal")
+
+
+def attachment_loss(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
+    """E-mails with attachments whose file the migration replaces by a text that only names them."""
+    run = ArchiveRun(spark, root, table_name)
+    replaced = oc.file_references(run.status(), run.facts()).filter(F.col("file_reference") != F.col("path"))
+    mails = run.t.messages.filter(F.size("attachments") > 0)
+    return (mails.join(replaced.select("path", F.col("file_reference").alias("new_reference")), "path")
+            .join(run.status().select("path", "n_rows"), "path")
+            .select("path", "new_reference", F.col("n_rows").cast("bigint").alias("n_rows"),
+                    F.transform("attachments", lambda a: a["longFilename"]).alias("attachments")))
+
+
+def archive_column_check(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
+    """Per column of the migrated document table: cells that break the declared type, length or not-null rule."""
+    run = ArchiveRun(spark, root, table_name)
+    entry = cat.append_column(run.t.archive_catalog, run.folder).filter(F.col("table_pos") == run.table.table_pos).first()
+    columns = entry["columns"]["column"]
+    cells = [f"c{i}" if i <= len(rc.CELLS) else None for i in range(1, len(columns))]
+    return column_breaks(run.references(keep_cells=True), columns, [*cells, "file_reference"])

@@ -17,15 +17,3 @@ def catalog_table_lookup(spark: SparkSession, root: str, table_name: str = DOCUM
 def catalog_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Names held by several catalog entries, with the folder a lookup by name takes."""
     return cat.name_conflicts(Tables(spark, root).archive_catalog)
-
-
-def appended_catalog(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """The full catalog with the reference column's definition added to the document table."""
-    catalog = Tables(spark, root).archive_catalog
-    table = cat.find_document_table(catalog, table_name)
-    return catalog if table is None else cat.append_column(catalog, table.folder)
-
-
-def catalog_writeback(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """Per catalog entry after the append: column count and the last definition."""
-    return cat.catalog_summary(appended_catalog(spark, root, table_name))

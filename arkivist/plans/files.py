@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arkivist.config import DOCUMENT_TABLE
+from arkivist.config import DOCUMENT_TABLE, new_work_folder
 from arkivist.operators import identify, policy as pol, reconcile as rc, targets as tg
 from arkivist.plans.archive import ArchiveRun
+from arkivist.sinks.files import Document, write_documents, write_policy_json
 from arkivist.sinks.writers import written
+from arkivist.sources.reports import read_policy_json
 from arkivist.sources.tables import Tables
 
 
@@ -101,9 +103,9 @@ def mirrored_target(spark: SparkSession, root: str, out_root: str = "out") -> Da
 
 
 def copy_plan(spark: SparkSession, root: str, out_root: str = "out") -> DataFrame:
-    """Files needing no conversion, their mirrored target, and whether the source still exists."""
+    """Identified files needing no conversion, their mirrored target, and whether the source still exists."""
     t = Tables(spark, root)
-    return written(tg.copy_plan(mirrored_target(spark, root, out_root), t.doc_listing), "copy-plan")
+    return written(tg.copy_plan(tg.mirrored_targets(_routed(t), out_root), t.doc_listing), "copy-plan")
 
 
 def output_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -115,3 +117,23 @@ def output_collisions(spark: SparkSession, root: str) -> DataFrame:
 def worklist_export(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
     """Work list for the external converters: present file matches that need conversion."""
     return written(tg.work_list(ArchiveRun(spark, root, table_name).facts()), "worklist")
+
+
+def worker_split(spark: SparkSession, root: str, workers: int = 16, out_dir: str | None = None) -> DataFrame:
+    """Divide the visible files among conversion workers and write one work list each, one path a line.
+
+    The lists go to ``out_dir`` or to a new folder under the shared checkpoint folder, as ``worker-<n>.csv``.
+    """
+    out = out_dir or new_work_folder(spark, "worker-lists")
+    split = written(tg.split_work(rc.visible_listing(Tables(spark, root).doc_listing), workers), "worker-split")
+    quoted = F.concat(F.lit('"'), F.replace("path", F.lit('"'), F.lit('""')), F.lit('"'))
+    write_documents(split.select((F.col("worker") - 1).alias("document"), "path", quoted.alias("line")),
+                    [Document(f"{out}/worker-{n}.csv") for n in range(1, workers + 1)], "path")
+    return split
+
+
+def refresh_policy(reports: DataFrame, policy_file: str, new_file: str) -> DataFrame:
+    """Add the codes that ``reports`` meets for the first time to a policy file, and write it as ``new_file``."""
+    policy = written(pol.with_new_codes(read_policy_json(reports.sparkSession, policy_file), reports), "policy")
+    write_policy_json(policy, new_file)
+    return policy

@@ -14,13 +14,6 @@ def paired(spark: SparkSession, root: str, limit_s: int = POOL_TIME_LIMIT_S) ->
     return pl.pair_dispatches(t.dispatches, t.completions, limit_s)
 
 
-def pool_dispatch_status(spark: SparkSession, root: str) -> DataFrame:
-    """Per dispatch: done or timed out under the 900 s limit, output found, late completion."""
-    t = Tables(spark, root)
-    rows = pl.with_output_found(paired(spark, root), t.ident_reports)
-    return rows.select("dispatch_id", "src", "dst", "code", "status", "output_found", "late")
-
-
 def final_sweep_missing_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Work items whose output file never appeared."""
     t = Tables(spark, root)
@@ -32,11 +25,6 @@ def conversion_durations_by_code(spark: SparkSession, root: str) -> DataFrame:
     return pl.durations_by_code(paired(spark, root))
 
 
-def conversion_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One conversion-log line per done dispatch."""
-    return pl.conversion_log(paired(spark, root))
-
-
 def dispatch_retries(spark: SparkSession, root: str) -> DataFrame:
     """Sources dispatched more than once: every attempt with its outcome and the gap
     since the previous attempt (retries point at conversions that keep failing)."""

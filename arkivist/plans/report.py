@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arkivist.config import DOCUMENT_TABLE
+from arkivist.config import DOCUMENT_TABLE, new_work_folder
 from arkivist.functions.dates import log_time
 from arkivist.functions.text import python_list_text
 from arkivist.operators import identify
@@ -18,7 +18,7 @@ from arkivist.operators import outcomes as oc
 from arkivist.operators import reconcile as rc
 from arkivist.operators.skew import running_sum, spread_join
 from arkivist.plans.archive import ArchiveRun
-from arkivist.sinks.writers import written
+from arkivist.sinks.writers import TextLog, written
 
 MISSING_HEADER = "Filreferanser som manglet filer:"
 ORPHAN_HEADER = "Filer som manglet referanse fra databasen:"
@@ -28,22 +28,24 @@ CONVERTED_HEADER = "Konverterte pronomkoder:"
 UNCONVERTED_HEADER = "Ikke-konverterte pronomkoder:"
 
 
-def path_sections(run: ArchiveRun) -> DataFrame:
-    """Rows (section, seq, path, header) of the missing, orphan and timed-out lists."""
-    missing = run.missing().select(F.lit("missing").alias("section"), F.col("row_seq").alias("seq"), "path",
-                                   F.lit(MISSING_HEADER).alias("header"))
-    orphans = run.orphans().select(F.lit("orphan").alias("section"), F.lit(None).cast("long").alias("seq"),
-                                   "path", F.lit(ORPHAN_HEADER).alias("header"))
+def path_sections(run: ArchiveRun) -> dict[str, DataFrame]:
+    """The missing, orphan and timed-out paths, each as rows (section, seq, path, header)."""
+
+    def listed(section: str, header: str, paths: DataFrame, seq: F.Column) -> DataFrame:
+        return paths.select(F.lit(section).alias("section"), seq.cast("long").alias("seq"), "path", F.lit(header).alias("header"))
+
     timed = (run.facts().filter(F.col("timed_out")).select("path").distinct()
-             .join(run.status().select("path", "first_seq"), "path")
-             .select(F.lit("timedout").alias("section"), F.col("first_seq").alias("seq"), "path",
-                     F.lit(TIMEDOUT_HEADER).alias("header")))
-    return missing.unionByName(orphans).unionByName(timed)
+             .join(run.status().select("path", "first_seq"), "path"))
+    return {"missing": listed("missing", MISSING_HEADER, run.missing(), F.col("row_seq")),
+            "orphan": listed("orphan", ORPHAN_HEADER, run.orphans(), F.lit(None)),
+            "timedout": listed("timedout", TIMEDOUT_HEADER, timed, F.col("first_seq"))}
 
 
 def report_path_sections(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """The report's path lists, each under its header, as a written table."""
-    return written(path_sections(ArchiveRun(spark, root, table_name)), "path-sections")
+    """The report's path lists, each under its header and written as a table of its own; return them in one table."""
+    missing, orphans, timed = (written(paths, f"{name}-paths") for name, paths in
+                               path_sections(ArchiveRun(spark, root, table_name)).items())
+    return missing.unionByName(orphans).unionByName(timed)
 
 
 def report_lines(run: ArchiveRun) -> DataFrame:
@@ -132,6 +134,18 @@ def log_lines(run: ArchiveRun) -> DataFrame:
             .filter(F.col("msg").isNotNull()))
 
 
-def run_log_lines(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE) -> DataFrame:
-    """The run log's lines, as a written table."""
-    return written(log_lines(ArchiveRun(spark, root, table_name)), "run-log")
+def write_log(log: TextLog, lines: DataFrame) -> None:
+    """Append (seq, ts, msg) lines as text, tab-separated and in order."""
+    log.append(lines.select("seq", F.concat_ws("\t", "ts", "msg").alias("line")))
+
+
+def run_log_lines(spark: SparkSession, root: str, table_name: str = DOCUMENT_TABLE, log: str | None = None) -> DataFrame:
+    """Write the run log as text to the folder ``log`` and return its lines.
+
+    The log must not exist yet. Without a path it goes to a new folder under the shared checkpoint folder.
+    """
+    text = TextLog(log or new_work_folder(spark, "run-log-text"))
+    text.start(spark.range(1).select(F.concat(log_time(), F.lit("\tStarting run")).alias("line")))
+    lines = written(log_lines(ArchiveRun(spark, root, table_name)), "run-log")
+    write_log(text, lines)
+    return lines

@@ -1,16 +1,6 @@
-WITH {{routed}},
-mt AS (
-SELECT r.filename, r.pos, r.action,
-       'out/' || CASE WHEN dir = '' THEN '' ELSE dir || '/' END ||
-       CASE WHEN r.action = 'libreoffice' THEN stem || '.pdf' WHEN r.action = 'email' THEN stem || '.txt' ELSE base END AS target
-FROM (
-  SELECT *, CASE WHEN contains(filename, '/') THEN regexp_extract(filename, '^(.*)/', 1) ELSE '' END AS dir,
-         regexp_extract(filename, '([^/]*)$', 1) AS base,
-         regexp_replace(regexp_extract(filename, '([^/]*)$', 1), '^(.+)\.[^.]*$', '\1') AS stem
-  FROM routed
-) r
-WHERE EXISTS (SELECT 1 FROM doc_listing l WHERE l.path = r.filename)
-)
-SELECT filename AS src, min(target) AS target,
+WITH {{routed}}
+SELECT filename AS src,
+       'out/' || CASE WHEN contains(filename, '/') THEN regexp_extract(filename, '^(.*)/', 1) || '/' ELSE '' END
+       || regexp_extract(filename, '([^/]*)$', 1) AS target,
        EXISTS (SELECT 1 FROM doc_listing l WHERE l.path = filename) AS source_exists
-FROM mt WHERE action = 'skip' GROUP BY filename
+FROM (SELECT DISTINCT filename FROM routed WHERE action = 'skip')

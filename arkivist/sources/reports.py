@@ -6,6 +6,10 @@ multi-line JSON document is read by one task, so prefer JSON lines for large run
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,18 +66,18 @@ def read_worklist(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("path")).filter(F.col("value") != "")
 
 
+def _policy_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        for text in files["value"]:
+            entries = [(code, *(dict(entry).get(k) for k in ("Name", "convert")))
+                       for code, entry in json.loads(text, object_pairs_hook=list)]
+            yield pd.DataFrame(entries, columns=["code", "name", "convert"]).rename_axis("entry_pos").reset_index()
+
+
 def read_policy_json(spark: SparkSession, path: str) -> DataFrame:
     """Policy file (a JSON map code -> {Name, convert}) as rows (entry_pos, code, name, convert).
 
-    The map is read as text so that a code written twice keeps both entries in file
-    order; ``operators.policy.last_wins`` then keeps the later one.
+    A code written twice keeps both entries in file order; ``operators.policy.last_wins`` then keeps the later one.
     """
-    text = spark.read.option("wholetext", "true").text(path)
-    pairs = text.select(F.regexp_extract_all(
-        "value", F.lit(r'"([^"]+)"\s*:\s*(\{[^{}]*\})'), F.lit(0)).alias("entries"))
-    return (pairs.select(F.posexplode("entries").alias("entry_pos", "e"))
-            .select(F.col("entry_pos").cast("int"),
-                    F.regexp_extract("e", r'^"([^"]+)"', 1).alias("code"),
-                    F.from_json(F.regexp_extract("e", r"(\{[^{}]*\})$", 1),
-                                "Name STRING, convert STRING").alias("v"))
-            .select("entry_pos", "code", F.col("v.Name").alias("name"), F.col("v.convert").alias("convert")))
+    text = spark.read.text(path, wholetext=True)
+    return text.mapInPandas(_policy_entries, "entry_pos INT, code STRING, name STRING, convert STRING")

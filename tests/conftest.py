@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -10,10 +9,7 @@ from pyspark.sql import SparkSession
 
 from arkivist.config import DEFAULT_CONF
 
-
-def data_dir(name: str) -> str:
-    """A folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from compare import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -49,7 +49,7 @@ def test_pool_run_outputs(spark, small_dir):
 
 
 def test_summary_report_holds_the_checked_sections_in_order(spark):
-    from conftest import data_dir
+    from compare import data_dir
 
     from arkivist.plans import archive, report
 

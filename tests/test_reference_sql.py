@@ -7,8 +7,7 @@ import pytest
 from arkivist.plans import archive, catalog, feed, files, messages, migration, pool, report, streams
 from arkivist.plans.sql import QUERIES
 
-from compare import duck, rows_of_duck, rows_of_spark, same_rows
-from conftest import data_dir
+from compare import data_dir, duck, rows_of_duck, rows_of_spark, same_rows
 
 QUERY_FUNCTIONS = {
     "reference_path": archive.reference_path,
