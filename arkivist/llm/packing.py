@@ -130,15 +130,15 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
     (little-endian unsigned 32-bit integers), ``doc_tokens`` (the whole document's, with its end
     id), ``sequence_id`` and ``offset`` in the sequence. Sequences shorter than ``length`` have a
     power of two of tokens. A null or empty text is its end id alone; repeated rows and null ids are packed
-    like any other; other columns of ``docs`` are not read. Documents are dealt out by a seeded hash, so a
-    rerun on the same table and partitions gives the same sequences.
+    like any other; other columns of ``docs`` are not read. Documents are dealt out by a seeded hash of their rows' places, so
+    that copies meet in a sequence only by chance, and a rerun on the same table and partitions gives the same sequences.
     """
     if length & (length - 1):
         raise ValueError("length must be a power of two")
     path = tokenizer or default_tokenizer()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    dealt = source.withColumn("draw", F.xxhash64(F.lit(seed), "id", F.length("text")))
-    dealt = dealt.repartition("draw").sortWithinPartitions("draw", "id").select("id", "text")
+    dealt = source.withColumn("draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
+    dealt = dealt.repartition("draw").sortWithinPartitions("draw").select("id", "text")
     id_type = source.schema["id"].dataType.simpleString()
     columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 

@@ -10,6 +10,7 @@ learned from the patterns' own matches in a bounded sample of the documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -152,27 +153,31 @@ class Field:
         return own / own.sum(axis=1, keepdims=True)
 
 
-def _learn(examples: list[Graph], steps: int = 300, penalty: float = 1.0) -> Field:
+def patterns(doc: Graph) -> np.ndarray:
+    """What is learned from each token: features, own label, and how many tokens before, after and alike have each label."""
+    labels = len(KINDS) + 1
+    hot = np.eye(labels, dtype=np.uint8)[doc.labels]
+    before, after, alike = (np.zeros_like(hot) for _ in range(3))
+    np.add.at(before, doc.near[:, 1], hot[doc.near[:, 0]])
+    np.add.at(after, doc.near[:, 0], hot[doc.near[:, 1]])
+    for one, other in ((0, 1), (1, 0)):
+        np.add.at(alike, doc.alike[:, one], hot[doc.alike[:, other]])
+    return np.hstack([doc.features.astype(np.uint8), hot, before, after, alike])
+
+
+def _learn(tokens: np.ndarray, counts: np.ndarray, steps: int = 300, penalty: float = 1.0) -> Field:
     """Weights that make each token's label likely given its neighbours' labels (pseudo-likelihood).
 
-    A token that no pattern matched but that resembles a matched one may be the same thing written another way;
-    its label is unknown, so nothing is learned from it.
+    ``tokens`` has the distinct rows of ``patterns``, each seen ``counts`` times. A token that no pattern matched but that
+    resembles a matched one may be the same thing written another way; its label is unknown, so nothing is learned from it.
     """
     labels, width = len(KINDS) + 1, len(_features("0", "0"))
-    if not examples:
-        return Field(np.zeros((width, labels)), np.zeros((labels, labels)), 0.0)
-    offsets = np.cumsum([0, *[len(g.labels) for g in examples]])
-    x, y = np.concatenate([g.features for g in examples]), np.concatenate([g.labels for g in examples])
-    near, alike = (np.concatenate([getattr(g, kind) + o for g, o in zip(examples, offsets)]) for kind in ("near", "alike"))
-    hot = np.eye(labels)[y]
-    before, after, similar = (np.zeros((len(y), labels)) for _ in range(3))
-    np.add.at(before, near[:, 1], hot[near[:, 0]])
-    np.add.at(after, near[:, 0], hot[near[:, 1]])
-    np.add.at(similar, alike[:, 1], hot[alike[:, 0]])
-    np.add.at(similar, alike[:, 0], hot[alike[:, 1]])
-    sure = ((y > 0) | (similar[:, 1:].sum(axis=1) == 0))[:, None]
-    unary, chain, agree = np.zeros((x.shape[1], labels)), np.zeros((labels, labels)), 0.0
-    size = 4.0 * len(y)
+    unary, chain, agree = np.zeros((width, labels)), np.zeros((labels, labels)), 0.0
+    if not len(tokens):
+        return Field(unary, chain, agree)
+    x, hot, before, after, similar = np.split(tokens.astype(float), width + labels * np.arange(4), axis=1)
+    sure = counts[:, None] * ((hot[:, :1] == 0) | (similar[:, 1:].sum(axis=1, keepdims=True) == 0))
+    size = 4.0 * counts.sum()
     for _ in range(steps):
         score = x @ unary + before @ chain + after @ chain.T + agree * similar
         likely = np.exp(score - score.max(axis=1, keepdims=True))
@@ -183,26 +188,24 @@ def _learn(examples: list[Graph], steps: int = 300, penalty: float = 1.0) -> Fie
     return Field(unary, chain, float(agree))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = TRAINING_DOCUMENTS) -> Field:
-    """Learn the weights from about ``most`` documents, drawn by a hash of their ids."""
-    share = min(1.0, most / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
-    source = drawn.where(F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text"))
+def fit(docs: DataFrame, text_col: str = "text", most: int = TRAINING_DOCUMENTS) -> Field:
+    """Learn the weights from about ``most`` whole documents, drawn by chance from all rows with a fixed seed.
 
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Equal tokens are counted on the workers; only their distinct patterns reach the driver. A pattern is a fixed number
+    of small counts (a token has at most one neighbour on each side and two that it resembles), so they don't grow with the documents.
+    """
+    drawn = docs.select(F.col(text_col).alias("text"), F.rand(11).alias("draw")).where(F.col("draw") < most / max(1, docs.count()))
+    source = drawn.where(F.col("text").rlike("[0-9@]")).select("text")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             graphs = [graph(text, base_spans(text)) for text in part.column("text").to_pylist()]
-            graphs = [g for g in graphs if g and len(g.labels) <= 1000]
-            arrays = [[a.astype("<i8").tobytes() for a in (g.features, g.labels, g.near, g.alike)] for g in graphs]
-            yield pa.RecordBatch.from_arrays([pa.array([a[i] for a in arrays], pa.binary()) for i in range(4)],
-                                             ["features", "labels", "near", "alike"])
-
-    rows = source.mapInArrow(matched, "features binary, labels binary, near binary, alike binary").collect()
-    examples = []
-    for row in rows:
-        features, labels, near, alike = (np.frombuffer(bytes(v), "<i8") for v in row)
-        examples.append(Graph([], features.reshape(len(labels), -1).astype(float), labels, near.reshape(-1, 2), alike.reshape(-1, 2)))
-    return _learn(examples)
+            seen = Counter(row.tobytes() for g in graphs if g for row in patterns(g))
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["token", "n"])
+
+    rows = source.mapInArrow(counted, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n")).orderBy("token").collect()
+    tokens = np.frombuffer(b"".join(bytes(r["token"]) for r in rows), np.uint8)
+    return _learn(tokens.reshape(len(rows), -1) if rows else tokens, np.array([r["n"] for r in rows], float))
 
 
 def find_personal_data(text: str | None, model: Field) -> list[tuple[int, int, str, bool]]:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
+
+import numpy as np
 
 from arkivist.llm import pii, secrets
 
@@ -81,7 +84,8 @@ def test_repeated_number_takes_the_label_of_its_full_form():
         text = f"call +1 (487) 555-{7200 + i} again +1 (487) 555-{7200 + i} or (487) 555-{7200 + i} in {i} days, room {i}4, by a{i}@mail.example"
         return pii.graph(text, pii.base_spans(text))
 
-    model = pii._learn([example(i) for i in range(200)])
+    tokens = np.vstack([pii.patterns(example(i)) for i in range(200)])
+    model = pii._learn(*np.unique(tokens, axis=0, return_counts=True))
     assert model.near[4, 4] > 0 and model.alike > 0
     text = "ring +1 (212) 555-0187 today or (212) 555-0187 in 3 weeks"
     assert [(text[a:b], kind, added) for a, b, kind, added in pii.find_personal_data(text, model)] == [
@@ -96,3 +100,28 @@ def test_odd_rows(odd_docs, no_docs):
     assert pii.scan_personal_data(odd_docs, model).where("size(spans) > 0").count() == 0
     assert sorted(pii.mask_personal_data(odd_docs, model).collect(), key=str) == sorted(odd_docs.collect(), key=str)
     assert secrets.scan_secrets(no_docs).count() == pii.scan_personal_data(no_docs, pii.fit(no_docs)).count() == 0
+
+
+def test_message_passing_is_exact_on_a_chain():
+    """On a graph without loops the posterior equals the sum over all labelings."""
+    draw = np.random.default_rng(3)
+    tokens, kinds = 4, len(pii.KINDS) + 1
+    width = len(pii._features("0", "0"))
+    model = pii.Field(draw.normal(size=(width, kinds)), draw.normal(size=(kinds, kinds)), 0.7)
+    doc = pii.Graph([], draw.integers(0, 2, (tokens, width)).astype(float), np.array([0, 0, 2, 0]), np.array([[0, 1], [1, 2]]), np.array([[0, 3]]))
+    own, exact = doc.features @ model.unary, np.zeros((tokens, kinds))
+    for labels in product(range(kinds), repeat=tokens):
+        if labels[2] == 2:
+            score = sum(own[i, y] for i, y in enumerate(labels)) + sum(model.near[labels[a], labels[b]] for a, b in doc.near)
+            score += sum(model.alike * (labels[a] == labels[b]) for a, b in doc.alike)
+            exact[range(tokens), labels] += np.exp(score)
+    assert np.allclose(model.posterior(doc, rounds=80), exact / exact.sum(axis=1, keepdims=True), atol=1e-6)
+
+
+def test_learning_draws_a_bounded_number_of_rows_whatever_their_ids(spark, monkeypatch):
+    # A made-up number in every text, and no ids at all.
+    docs = spark.createDataFrame([(None, f"call +1 555 0100 {i % 7:03}") for i in range(4000)], "doc_id BIGINT, text STRING")
+    seen = []
+    monkeypatch.setattr(pii, "_learn", lambda tokens, counts: seen.append(counts.sum()))
+    pii.fit(docs, most=100)
+    assert 0 < seen[0] <= 200 * 5
