@@ -33,9 +33,9 @@ _PARTS = 8
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
     """Hash buckets of all n-grams of a lower-case text, repeats included, in bounded arrays."""
-    raw = (text or "").lower().encode("utf-8", "replace")
-    for start in range(0, max(1, len(raw)), _CHUNK):
-        part = np.frombuffer(raw[start:start + _CHUNK + max(SIZES) - 1], np.uint8).astype(np.uint32)
+    text = (text or "").lower()
+    for start in range(0, max(1, len(text)), _CHUNK):
+        part = np.frombuffer(text[start:start + _CHUNK + max(SIZES) - 1].encode("utf-32-le", "replace"), np.uint32)
         rolling = part
         for size in range(2, max(SIZES) + 1):
             if len(part) < size:
