@@ -1,12 +1,10 @@
 """Structured Streaming jobs over the conversion feeds.
 
 - ``pair_dispatch_stream``: dispatches and completions as two event-time streams,
-  joined with a left outer stream-stream join under the time limit. Watermarks on
-  both sides bound the join state; a dispatch comes out unmatched once the
-  watermark passes its deadline. The last dispatches of a finished feed never see
-  the watermark pass them, so ``close_open_dispatches`` settles every dispatch with
-  a batch sweep over the full tables, which also repairs any dispatch whose
-  completion came later than the watermark allowed.
+  joined with a left outer stream-stream join under the time limit. A dispatch comes out
+  unmatched as soon as its time is up by the feeds' own clock (their watermark), so stale work shows
+  while the pool runs. ``close_open_dispatches`` settles the rest in batch: dispatches that are still open or were reported
+  stale, and those whose source has several completions, one of which may have come too late for the stream.
 - ``ingest_events``: the worker feed appended to a table partitioned by arrival
   day. Each micro-batch drops events already stored (compared by a digest of the
   whole event, looking only at the days the batch touches), so a batch that is
@@ -25,8 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from arkivist.config import POOL_TIME_LIMIT_S, path_exists
 from arkivist.operators import feed as fd
 from arkivist.operators import pool as pl
+from arkivist.sinks.writers import written
 from arkivist.sources.tables import SCHEMAS
 
+# How long after a dispatch's time is up the stream still waits for a completion that arrives late.
+REPORT_DELAY = "1 minute"
 EVENT_COLUMNS = ["received_at", "container", "input", "output"]
 
 
@@ -52,7 +53,7 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_dispatch_stream(dispatches: DataFrame, completions: DataFrame,
-                         limit_s: int = POOL_TIME_LIMIT_S, lateness: str = "6 hours") -> DataFrame:
+                         limit_s: int = POOL_TIME_LIMIT_S, lateness: str = REPORT_DELAY) -> DataFrame:
     """Left outer stream-stream join: (dispatch_id, src, t0, t1) with t1 null for unmatched."""
     d = dispatches.select("dispatch_id", "src", "t0").withWatermark("t0", lateness)
     c = completions.select(F.col("src").alias("c_src"), "t1").withWatermark("t1", lateness)
@@ -65,17 +66,19 @@ def close_open_dispatches(streamed: DataFrame, dispatches: DataFrame, completion
                           limit_s: int = POOL_TIME_LIMIT_S) -> DataFrame:
     """Final state per dispatch: done_at (earliest qualifying completion) and status.
 
-    Every dispatch gets the earlier of its match in the stream and the batch pairing over the
-    full tables: a completion that arrived after the watermark had passed it counts too.
+    A dispatch that the stream matched keeps its match if its source has only one completion time. All others
+    are paired again with their sources' completions, however late these arrived.
     """
     matched = (streamed.filter(F.col("t1").isNotNull()).groupBy("dispatch_id")
                .agg(F.min("t1").alias("done_at")))
-    swept = pl.pair_dispatches(dispatches, completions, limit_s).select("dispatch_id", "done_at")
-    done = matched.unionByName(swept).groupBy("dispatch_id").agg(F.min("done_at").alias("done_at"))
-    return (dispatches.select("dispatch_id", "src", "t0").join(done, "dispatch_id", "left")
-            .select("dispatch_id", "src", "t0", "done_at",
-                    F.when(F.col("done_at").isNotNull(), F.lit("done")).otherwise(F.lit("timed_out"))
-                    .alias("status")))
+    several = (completions.groupBy("src").agg(F.min("t1").alias("first"), F.max("t1").alias("last"))
+               .filter("first <> last").select("src", F.lit(True).alias("several")))
+    known = written(dispatches.join(matched, "dispatch_id", "left").join(several, "src", "left"), "dispatches")
+    settled = known.filter("done_at IS NOT NULL AND several IS NULL")
+    unsure = known.filter("done_at IS NULL OR several").drop("done_at", "several")
+    swept = pl.pair_dispatches(unsure, completions.join(unsure.select("src").distinct(), "src", "left_semi"), limit_s)
+    columns = ["dispatch_id", "src", "t0", "done_at"]
+    return settled.select(*columns, F.lit("done").alias("status")).unionByName(swept.select(*columns, "status"))
 
 
 def event_key() -> F.Column:

@@ -148,3 +148,29 @@ def test_worker_messages_are_read_by_the_dispatcher(spark, small_dir):
     expected = {r["in_file"]: {"no_output": "failed"}.get(r["status"], r["status"]) for r in results.collect()}
     assert {r["filename"]: r["state"] for r in states.collect()} == expected
     assert spark.read.parquet(f"{out}/emails").filter("text IS NULL").count() == 0
+
+
+def test_stale_dispatch_is_reported_while_the_feed_goes_on(spark):
+    """Dispatch 1 gets no completion: it comes out once the feeds' clocks pass its 900 seconds, not at their end."""
+    src, work = fresh(), fresh()
+
+    def run(name, minute):
+        at = T + dt.timedelta(minutes=minute)
+        _write(spark, [(minute + 1, f"{name}.doc", f"{name}.pdf", "fmt/40", 0, at)], src, name, "dispatches")
+        _write(spark, [("other.doc", at)], src, name, "completions")
+        d, c = (feeds.read_table_stream(spark, src, t) for t in ("dispatches", "completions"))
+        feeds.pair_dispatch_stream(d, c).writeStream.format("parquet").option("path", f"{work}/pairs").option(
+            "checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start().awaitTermination()
+        return sorted(r["dispatch_id"] for r in spark.read.schema("dispatch_id LONG, t1 TIMESTAMP").parquet(f"{work}/pairs").filter("t1 IS NULL").collect())
+
+    assert run("a", 0) == [] and run("b", 14) == [] and run("c", 17) == [1]
+
+
+def test_closing_keeps_the_earliest_completion_however_late_it_arrives(spark):
+    dispatches = spark.createDataFrame([(i, s, s, "c", 0, T) for i, s in enumerate("abc")], SCHEMAS["dispatches"])
+    completions = spark.createDataFrame([("a", T + dt.timedelta(seconds=s)) for s in (5, 9)] + [("b", T + dt.timedelta(seconds=7))], SCHEMAS["completions"])
+    # The stream saw only the later one for a, and none for b.
+    streamed = spark.createDataFrame([(0, "a", T, T + dt.timedelta(seconds=9)), (1, "b", T, None)], "dispatch_id LONG, src STRING, t0 TIMESTAMP, t1 TIMESTAMP")
+    closed = feeds.close_open_dispatches(streamed, dispatches, completions)
+    assert sorted((r["dispatch_id"], r["done_at"] and (r["done_at"] - T).seconds, r["status"]) for r in closed.collect()) == [
+        (0, 5, "done"), (1, 7, "done"), (2, None, "timed_out")]
