@@ -39,6 +39,28 @@ def test_top_k_equals_brute_force(table, vectors):
     assert topk.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_is_exact_for_large_components_and_repeated_ids(spark):
+    rows = np.random.default_rng(7).uniform(-1e6, 1e6, size=(60, 3)).round()
+    ids = [i // 2 for i in range(60)]  # each id stands for two different vectors
+    values = [[int(256 * x) for x in row] for row in rows]
+    expected = []
+    for q in range(60):
+        scores = [(-sum(a * b for a, b in zip(values[q], values[i])), ids[i]) for i in range(60) if i != q]
+        expected += [(ids[q], rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], 1)]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in zip(ids, rows)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    assert sorted(map(tuple, topk.top_k(table, F.lit(True), block_rows=8).collect())) == sorted(expected)
+
+
+def test_blocks_of_other_clusters_are_not_sent(spark):
+    draw = np.random.default_rng(8)
+    points = np.repeat(draw.normal(size=(16, 24)), 64, axis=0) + draw.normal(scale=0.01, size=(1024, 24))
+    table = spark.createDataFrame([(i, i, v.tolist(), True) for i, v in enumerate(points)],
+                                  "key BIGINT, id BIGINT, vector ARRAY<DOUBLE>, query BOOLEAN")
+    blocks = topk.vector_blocks(table, 5, rows=16)
+    pairs = blocks.where("length(query_keys) > 0").select("chunk").distinct().count() * blocks.count()
+    assert 0 < topk.blocks_to_visit(blocks).count() < pairs / 2
+
+
 def test_links_and_groups_equal_brute_force(table, vectors, monkeypatch):
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
