@@ -29,6 +29,21 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")
 
 
+def _with_sums_before(rows: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_before`` for each column: its sum over all earlier rows of a global order without ties.
+
+    Rows are cut into ranges of the order. Each range sums up its own rows and adds the sums of the ranges before it, so
+    only one row per range ever meets in one task.
+    """
+    ranges = stored(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("range").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        "range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_offset") for c in columns])
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.join(offsets, "range").select(*rows.columns, *[
+        (F.coalesce(F.sum(c).over(within), F.lit(0)) + F.col(f"{c}_offset")).alias(f"{c}_before") for c in columns])
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                    most: float = MOST_REPEATS) -> DataFrame:
     """``(source, source_size, target)`` from a table ``(source, source_size)`` of distinct sources.
@@ -37,26 +52,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     sizes. No target passes ``most`` times its source's size; the excess goes to the others by
     weight. So every target is min(cap, level * weight) for one common level: with the sources
     ordered by cap over weight, the capped ones come first, and the level follows from running sums.
+    There may be as many sources as documents.
     """
     if share > most:
         raise ValueError("share must not exceed most: no repetition could fill the mix")
-    in_order = Window.orderBy(F.col("source").asc_nulls_last())
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    turn = (F.row_number().over(in_order) - 1) % len(weights)
-    weighed = sizes.select(
+    by_name = F.col("source").asc_nulls_last()
+    turn = F.col("one_before") % len(weights)
+    weighed = _with_sums_before(sizes.withColumn("one", F.lit(1)), [by_name], ["one"]).select(
         "source", "source_size", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")).alias("weight"),
-        (F.col("source_size") * most).alias("cap"), (F.sum("source_size").over(everything) * share).alias("total"))
-    by_ratio = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
-    before = by_ratio.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_ratio.rowsBetween(0, Window.unboundedFollowing)
+        (F.col("source_size") * float(most)).alias("cap"))
+    by_ratio = [(F.col("cap") / F.col("weight")).asc(), by_name]
+    summed = stored(_with_sums_before(weighed.withColumn("one", F.lit(1)), by_ratio, ["one", "cap", "weight"]), "sums")
+    whole = summed.agg(F.sum("source_size").alias("size"), F.sum("weight").alias("weight")).first()
     # The level if exactly the sources before this one were capped; the first one that holds is right.
-    level = (F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
-    levels = weighed.withColumn("level", level)
-    holds = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))
-    found = F.first(holds, ignorenulls=True).over(
-        by_ratio.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return levels.withColumn("found", found).select(
-        "source", "source_size", F.least("cap", F.col("found") * F.col("weight")).alias("target"))
+    level = (F.lit((whole["size"] or 0) * share) - F.col("cap_before")) / (F.lit(whole["weight"] or 0.0) - F.col("weight_before"))
+    holds = summed.withColumn("level", level).where(F.col("level") * F.col("weight") <= F.col("cap"))
+    found = holds.agg(F.min_by("level", "one_before")).first()[0]
+    # Without a level every source is capped.
+    return summed.select("source", "source_size", F.least("cap", F.lit(found).cast("double") * F.col("weight")).alias("target"))
 
 
 def _draw(seed: Column, id_col: str) -> Column:

@@ -166,6 +166,17 @@ def test_source_targets_equal_repeated_resharing(spark):
     assert {r["source"]: r["target"] for r in found.collect()} == pytest.approx(expected)
 
 
+def test_source_targets_of_many_sources_in_several_ranges(spark):
+    sizes = {f"host{i:04}": i * i % 997 for i in range(3000)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = mixing.source_targets(spark.createDataFrame([*sizes.items()], "source STRING, source_size BIGINT")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = fill(sizes, {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes))}, 1.5, 2)
+    assert {r["source"]: r["target"] for r in found} == pytest.approx(expected)
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', CAST(1 + id % 50 AS INT)) AS text", "CONCAT('s', id % 4) AS source")
     rows = mixing.repetitions(docs).groupBy("source").agg(
