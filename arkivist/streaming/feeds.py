@@ -32,11 +32,11 @@ EVENT_COLUMNS = ["received_at", "container", "input", "output"]
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``<name>*.parquet`` files of a table from ``folder`` with its declared schema."""
+    """Stream a table from ``folder`` with its declared schema: all ``<name>*.parquet``, each a file or a folder of part files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:

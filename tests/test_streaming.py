@@ -174,3 +174,17 @@ def test_closing_keeps_the_earliest_completion_however_late_it_arrives(spark):
     closed = feeds.close_open_dispatches(streamed, dispatches, completions)
     assert sorted((r["dispatch_id"], r["done_at"] and (r["done_at"] - T).seconds, r["status"]) for r in closed.collect()) == [
         (0, 5, "done"), (1, 7, "done"), (2, None, "timed_out")]
+
+
+def _write_parts(spark, rows, folder, table):
+    """A table as Spark writes it: a folder of part files."""
+    spark.createDataFrame(rows, SCHEMAS[table]).repartition(2).write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_progress_of_a_feed_stored_in_parts(spark):
+    from arkivist.plans.streams import conversion_progress
+
+    src = fresh()
+    _write_parts(spark, [_event(1, 0), _event(1, 3), _event(2, 5), _event(3, 6, converted=False)], src, "conversion_events")
+    _write_parts(spark, [(f"a/{i}.doc", 10, T) for i in range(5)], src, "doc_listing")
+    assert sorted(map(tuple, conversion_progress(spark, src).collect())) == [("converted", 2, 5), ("kept", 1, 5)]
