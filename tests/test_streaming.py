@@ -188,3 +188,11 @@ def test_progress_of_a_feed_stored_in_parts(spark):
     _write_parts(spark, [_event(1, 0), _event(1, 3), _event(2, 5), _event(3, 6, converted=False)], src, "conversion_events")
     _write_parts(spark, [(f"a/{i}.doc", 10, T) for i in range(5)], src, "doc_listing")
     assert sorted(map(tuple, conversion_progress(spark, src).collect())) == [("converted", 2, 5), ("kept", 1, 5)]
+
+
+def test_ingest_of_a_feed_stored_in_parts(spark):
+    from arkivist.plans.streams import event_feed_ingest
+
+    src = fresh()
+    _write_parts(spark, [_event(1, 0), _event(1, 0), _event(2, 5)], src, "conversion_events")
+    assert sorted(r["in_file"] for r in event_feed_ingest(spark, src).collect()) == ["a/1.doc", "a/2.doc"]
