@@ -196,3 +196,13 @@ def test_ingest_of_a_feed_stored_in_parts(spark):
     src = fresh()
     _write_parts(spark, [_event(1, 0), _event(1, 0), _event(2, 5)], src, "conversion_events")
     assert sorted(r["in_file"] for r in event_feed_ingest(spark, src).collect()) == ["a/1.doc", "a/2.doc"]
+
+
+def test_dispatches_stored_in_parts_are_paired(spark):
+    from arkivist.plans.streams import stale_dispatches
+
+    src = fresh()
+    _write_parts(spark, [(i, f"{i}.doc", f"{i}.pdf", "fmt/40", 0, T) for i in range(3)], src, "dispatches")
+    _write_parts(spark, [("0.doc", T + dt.timedelta(seconds=900)), ("1.doc", T + dt.timedelta(seconds=901))], src, "completions")
+    assert {r["dispatch_id"]: r["status"] for r in stale_dispatches(spark, src).collect()} == {
+        0: "done", 1: "timed_out", 2: "timed_out"}
