@@ -79,14 +79,15 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``prints`` holds each fingerprint once, under the id that stands for it. A fingerprint has a
     fixed number of others within the distance, so the pairs grow with the rows and not with the
-    square of a group.
+    square of a group. The postings are always shuffled: Spark takes their size for that of ``prints``, and would
+    send millions of them through the driver where ``prints`` is small enough to broadcast.
     """
     if not 0 <= max_bits < 8:
         raise ValueError("max_bits must be from 0 to 7: more bits can leave no byte in common")
     left = _postings(prints, max_bits)
     right = left.select(F.col("id").alias("id2"), F.col("fingerprint").alias("fingerprint2"), "positions", "bytes")
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint2"))) <= max_bits
-    return (left.join(right, ["positions", "bytes"])
+    return (left.join(right.hint("merge"), ["positions", "bytes"])
             .where((F.col("fingerprint") < F.col("fingerprint2")) & near)
             .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct())
 

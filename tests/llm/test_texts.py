@@ -200,3 +200,10 @@ def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     untaught = toxicity.fit(odd_docs, labels.limit(0))
     assert toxicity.drop_toxic(odd_docs, untaught).count() == odd_docs.count()
     assert toxicity.score(no_docs, model).count() == 0
+
+
+def test_postings_are_not_sent_through_the_driver(spark):
+    """The fingerprints are few enough to broadcast, their postings are 28 times as many."""
+    prints = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.link_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
