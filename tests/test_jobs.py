@@ -112,3 +112,17 @@ def test_change_log_gives_each_changed_row_its_reason(spark):
                 if r["file_reference"] not in (None, r["path"])}
     broken = migration.broken_table_references(spark, root).collect()
     assert broken and all(replaced[r["old_path"]] == r["new_reference"] and r["row_seq"] not in rows for r in broken)
+
+
+def test_rows_get_their_references_in_one_shuffle(spark):
+    """As an inner join and a sort: repeated numbers pair up, numbers without a partner or null are dropped."""
+    from arkivist.plans.migration import _with_references
+
+    rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (2, "B"), (4, "d"), (None, "n")], "row_seq LONG, c1 STRING")
+    refs = spark.createDataFrame([(1, "x"), (2, "y"), (2, None), (3, None), (5, "z"), (None, "n")], "row_seq LONG, file_reference STRING")
+    found = _with_references(rows, refs, "c30")
+    expected = rows.join(refs.withColumnRenamed("file_reference", "c30"), "row_seq")
+    got = [tuple(r) for r in found.collect()]
+    assert sorted(got, key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert [r[0] for r in got] == sorted(r[0] for r in got)
+    assert found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2].count("Exchange") == 1
