@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from arkivist.config import TABLE_NAMESPACE
+from arkivist.config import TABLE_NAMESPACE, session_settings
 from arkivist.operators import catalog as cat
 from arkivist.operators.policy import last_wins
 from arkivist.sinks.writers import TextLog, write_catalog_xml, write_table_xml
@@ -32,6 +32,14 @@ def test_table_xml_round_trip_keeps_cells_exactly(spark):
     assert sorted(back.drop("row_seq").collect()) == sorted(df.collect())
 
 
+def test_numbering_leaves_xml_rows_in_the_tasks_that_read_them(spark):
+    out = fresh() + "/t"
+    write_table_xml(spark.createDataFrame([("1", "2", "3")], CELLS), out, ["c1", "c2", "c3"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = xml.read_table_xml(spark, out, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_table_xml_reader_falls_back_on_split_rows(spark):
     out = fresh()
     with open(f"{out}/t.xml", "w", encoding="utf-8") as f:
