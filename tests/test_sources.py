@@ -32,6 +32,12 @@ def test_table_xml_round_trip_keeps_cells_exactly(spark):
     assert sorted(back.drop("row_seq").collect()) == sorted(df.collect())
 
 
+def test_table_xml_is_not_indented(spark):
+    out = fresh() + "/t"
+    write_table_xml(spark.createDataFrame([("1", None, " x ")], CELLS).coalesce(1), out, ["c1", "c2", "c3"])
+    assert "<row><c1>1</c1><c3> x </c3></row>" in "".join(spark.read.text(out, wholetext=True).first())
+
+
 def test_numbering_leaves_xml_rows_in_the_tasks_that_read_them(spark):
     out = fresh() + "/t"
     write_table_xml(spark.createDataFrame([("1", "2", "3")], CELLS), out, ["c1", "c2", "c3"])
