@@ -139,6 +139,15 @@ def test_store_listing_and_digests(spark):
             assert digests[rel] == hashlib.sha256(f.read()).hexdigest()
 
 
+def test_short_listing_is_digested_by_all_tasks(spark):
+    root = fresh()
+    for i in range(200):
+        with open(f"{root}/{i}.txt", "w") as f:
+            f.write(str(i))
+    digests = store.file_digests(store.list_files(spark, root), root).withColumn("task", F.spark_partition_id())
+    assert digests.agg(F.count("*"), F.countDistinct("task")).first() == (200, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def test_binary_listing_and_digests_skip_underscore_and_hidden(spark):
     root = fresh()
     # Made-up document store, as above: the binaryFile source leaves out '_' and '.' names.
