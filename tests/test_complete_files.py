@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 import tempfile
 from xml.etree import ElementTree
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from arkivist.plans import package, tree
 from arkivist.sinks.files import Document, copy_files, write_documents, write_table_document, write_texts
 from arkivist.sources import xml
+from arkivist.sources.files import part_of
+from arkivist.sources.tables import SCHEMAS
 from arkivist.streaming.tails import collect_results, complete_until
 
 
@@ -123,6 +126,27 @@ def test_tree_has_one_file_per_name(spark):
     assert os.listdir(f"{out}/n/m") == ["é"] and os.path.getsize(f"{out}/_y") == 0
 
 
+def test_tree_from_a_store_that_comes_in_parts(spark):
+    root, out = fresh(), fresh()
+    paths = [f"d{i % 3}/{i}.pdf" for i in range(60)]
+    tables = {"doc_listing": [(p, 1, None) for p in paths], "format_policy": [(0, "fmt/1", "PDF", "skip")], "messages": [],
+              "ident_reports": [(p, 1, "input", [("fmt/1", "PDF", "")]) for p in [*paths, "d0/gone.pdf"]]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    listing = spark.read.parquet(f"{root}/doc_listing.parquet").select("path", F.col("path").alias("text"))
+
+    def store():
+        for part in range(4):
+            folder = fresh()
+            assert 0 < write_texts(listing.filter(part_of("path", 4) == part), folder) < 40
+            yield folder
+            shutil.rmtree(folder)
+
+    found = tree.build_tree(spark, root, store(), f"{out}/tree", 4)
+    assert sorted(map(tuple, found.select("path", "source", "origin", "bytes").collect())) == sorted((p, p, "copied", len(p)) for p in paths)
+    assert found.filter("sha256 = sha2(path, 256)").count() == 60
+
+
 def test_growing_files_give_each_record_once_over_restarts(spark):
     out = fresh()
     os.makedirs(f"{out}/in")
